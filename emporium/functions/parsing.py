@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 'YYYY-MM-DD HH:MM:SS', or 'YYYY-MM-DD' meaning midnight.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# 'YYYY-MM-DD HH:MM:SS' on a 24-hour clock, or 'YYYY-MM-DD' meaning midnight.
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 # An optionally signed decimal: digits, optionally a point and more digits.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Digits only.
