@@ -26,7 +26,7 @@ MODELS = (
     ("plans", "order_item_rollup"), ("plans", "order_payment_rollup"), ("plans", "order_review_rollup"),
     ("plans", "delivery_metrics"), ("plans", "slv_orders_enriched"), ("plans", "slv_products_translated"),
     ("plans", "gld_fact_orders"), ("plans", "gld_dim_customers"), ("plans", "gld_dim_products"),
-    ("plans", "gld_dim_sellers"), ("plans", "gld_dim_date"),
+    ("plans", "gld_dim_sellers"), ("plans", "gld_dim_date"), ("plans", "measures_overall"),
 )
 _FOLDER = dict((name, folder) for folder, name in MODELS)
 
@@ -54,4 +54,7 @@ def reference_sql(name: str) -> str:
             break
         ctes.append(f"{model} AS (\n{sql_file(model)}\n)")
     body = sql_file(name)
+    if body[:5].upper() == "WITH ":
+        ctes.append(body[5:])
+        return "WITH " + ",\n".join(ctes)
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
