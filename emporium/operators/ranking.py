@@ -28,8 +28,10 @@ def with_position(df: DataFrame, order_by: list[Column], name: str = "position")
     n_parts = ranged.rdd.getNumPartitions()
     counts = [sizes.get(p, 0) for p in range(n_parts)]
     offsets = [0, *accumulate(counts)][:-1]
-    offset_map = F.create_map(*[F.lit(x) for p, off in enumerate(offsets) for x in (p, off)]) \
-        if offsets else F.create_map()
     pid = F.spark_partition_id()
+    if offsets:
+        offset = F.create_map(*[F.lit(x) for p, off in enumerate(offsets) for x in (p, off)])[pid]
+    else:
+        offset = F.lit(0)
     index_in_part = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    return ranged.withColumn(name, (offset_map[pid] + index_in_part + 1).cast("long")), sum(counts)
+    return ranged.withColumn(name, (offset + index_in_part + 1).cast("long")), sum(counts)
