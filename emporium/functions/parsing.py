@@ -13,11 +13,34 @@ from pyspark.sql import functions as F
 # 'YYYY-MM-DD HH:MM:SS' on a 24-hour clock, or 'YYYY-MM-DD' meaning midnight.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 # An optionally signed decimal: digits, optionally a point and more digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?$"
 # Digits only.
 WHOLE_NUMBER_TEXT = r"^[0-9]+$"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# The patterns hold no backslash, so they read the same in SQL text under any
+# string-escape setting.
+def lenient_timestamp_sql(name: str) -> str:
+    c = _quoted(name)
+    return f"CASE WHEN {c} RLIKE '{TIMESTAMP_TEXT}' THEN try_cast({c} AS TIMESTAMP_NTZ) END"
+
+
+def lenient_number_sql(name: str) -> str:
+    c = _quoted(name)
+    return f"CASE WHEN {c} RLIKE '{DECIMAL_TEXT}' THEN try_cast({c} AS DOUBLE) END"
+
+
+def whole_number_sql(name: str, quoted: bool = False) -> str:
+    """SQL of whole_number for column `name` (or for the SQL expression
+    `name` when `quoted`)."""
+    c = name if quoted else _quoted(name)
+    return f"CASE WHEN {c} RLIKE '{WHOLE_NUMBER_TEXT}' THEN try_cast({c} AS BIGINT) END"
+
+
 def lenient_timestamp(col: Column) -> Column:
     """Parse export time text to timestamp_ntz; text that does not name a real
     date and time (wrong shape, 2017-02-30, 0000-00-00) becomes NULL.

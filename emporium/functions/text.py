@@ -23,6 +23,23 @@ UNICODE_WHITESPACE = (
 _WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 
 
+def _sql_string(text: str) -> str:
+    """`text` as a Spark SQL string expression that needs no escape
+    processing: the UTF-8 bytes as a hexadecimal binary literal, cast."""
+    return f"CAST(X'{text.encode('utf-8').hex().upper()}' AS STRING)"
+
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+_WHITESPACE_SQL = _sql_string(UNICODE_WHITESPACE)
+
+
+def clean_text_sql(name: str) -> str:
+    """SQL of clean_text for column `name`, for building many columns in one
+    projection."""
+    c = "`" + name.replace("`", "``") + "`"
+    return f"btrim(CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END, {_WHITESPACE_SQL})"
+
+
 def null_missing(col: Column) -> Column:
     """NULL when the cell is exactly one of MISSING_TOKENS, else the cell."""
     return F.when(col.isin(*MISSING_TOKENS), F.lit(None)).otherwise(col)

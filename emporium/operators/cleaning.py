@@ -16,38 +16,46 @@ repeated very many times does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.functions.parsing import lenient_number, lenient_timestamp, whole_number
-from emporium.functions.text import clean_text
+from emporium.functions.parsing import lenient_number_sql, lenient_timestamp_sql, whole_number_sql
+from emporium.functions.text import clean_text_sql
 from emporium.schemas import CLEANING_RULES, CleaningRule
 
 # Name of the column that carries a row's position in its source files.
 FILE_ORDER = "_file_order"
 
 
-def clean_strings(df: DataFrame) -> DataFrame:
-    """Steps 1 and 2 on every string column; other columns pass through."""
-    cols: list[Column] = []
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def clean_strings(df: DataFrame, whole_numbers=()) -> DataFrame:
+    """Steps 1 and 2 on every string column, other columns passing through;
+    `whole_numbers` are then read as numbers.  One projection."""
+    exprs = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
-            cols.append(clean_text(F.col(f.name)).alias(f.name))
+            e = clean_text_sql(f.name)
+            if f.name in whole_numbers:
+                e = whole_number_sql(f"({e})", quoted=True)
         else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+            e = _quoted(f.name)
+        exprs.append(f"{e} AS {_quoted(f.name)}")
+    return df.selectExpr(*exprs)
 
 
 def parse_columns(df: DataFrame, *, timestamps=(), numbers=(), whole_numbers=()) -> DataFrame:
     """Replace the named text columns by their leniently parsed values."""
     parsed = {}
     for c in timestamps:
-        parsed[c] = lenient_timestamp(F.col(c))
+        parsed[c] = F.expr(lenient_timestamp_sql(c))
     for c in numbers:
-        parsed[c] = lenient_number(F.col(c))
+        parsed[c] = F.expr(lenient_number_sql(c))
     for c in whole_numbers:
-        parsed[c] = whole_number(F.col(c))
+        parsed[c] = F.expr(whole_number_sql(c))
     return df.withColumns(parsed) if parsed else df
 
 
@@ -67,8 +75,7 @@ def clean_table(df: DataFrame, rule: CleaningRule) -> DataFrame:
     """Apply the four cleaning steps under `rule`."""
     if rule.unchanged:
         return df
-    out = clean_strings(df)
-    out = parse_columns(out, whole_numbers=rule.whole_numbers)
+    out = clean_strings(df, whole_numbers=rule.whole_numbers)
     if rule.keep_first_by:
         if FILE_ORDER not in out.columns:
             raise ValueError(f"keeping the first row needs the {FILE_ORDER} column")

@@ -63,7 +63,9 @@ def read_raw(spark: SparkSession, path: str, table: str, *, with_file_order: boo
                          F.col("_metadata.file_block_start").alias("block"),
                          F.monotonically_increasing_id().alias("row"))
     else:
-        df = spark.read.parquet(path)
+        # The raw layout is declared, so Spark need not open file footers to
+        # learn the schema before the query runs.
+        df = spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
         order = F.struct(F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.row_index").alias("row"))
     if not with_file_order:
