@@ -3,6 +3,9 @@ as views, store the five gold tables, and report rows per model."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,19 +31,25 @@ def publish_views(wh: Warehouse) -> list[str]:
     return names
 
 
-def store_gold(wh: Warehouse, store: TableStore) -> dict[str, DataFrame]:
-    """Write each gold table, replacing its previous version; returns the
-    stored tables read back."""
-    return {name: store.write(wh.model(name), GOLD_LAYER, name) for name in GOLD_MODELS}
+def store_gold(wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> dict[str, DataFrame]:
+    """Write each gold table, replacing its previous version, as up to
+    `parallel_jobs` concurrent Spark jobs; returns the stored tables."""
+    store.ensure_layer(GOLD_LAYER)
+    frames = [(name, wh.model(name)) for name in GOLD_MODELS]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        stored = list(pool.map(lambda nf: store.write(nf[1], GOLD_LAYER, nf[0]), frames))
+    return dict(zip(GOLD_MODELS, stored))
 
 
-def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore) -> DataFrame:
+def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> DataFrame:
     """Rebuild everything from the raw layer of `wh`.
 
-    The bronze items and the enriched orders feed several gold tables, so they
-    are persisted (memory, then local disk) for the duration of the build;
-    a lost executor's blocks are recomputed from their lineage.  Row counts of
-    the views are taken in one job; gold counts come from the stored files.
+    The bronze items and the enriched orders each feed several gold tables,
+    so they are persisted (memory, then local disk) for the duration of the
+    build; the one job that counts the nine views also fills that cache, and
+    the gold writes, submitted concurrently, read the cached rows.  A lost
+    executor's cached blocks are recomputed from their lineage.  Gold counts
+    come from the stored files' metadata.
     """
     seeded = store.write(wh.category_lookup, SEED_LAYER, "product_category_translation")
     wh.clean["product_category_translation"] = seeded
@@ -48,12 +57,12 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore) -> Da
     views = publish_views(wh)
     shared = [wh.brz_order_items, wh.slv_orders_enriched]
     for df in shared:
-        df.persist()
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = store_gold(wh, store)
         counts = [wh.model(v).agg(F.count(F.lit(1)).alias("n")).select(F.lit(v).alias("model"), "n")
                   for v in views]
         view_counts = dict(_union(counts).collect())
+        stored = store_gold(wh, store, parallel_jobs)
         rows = []
         for v in views:
             layer = "bronze" if v.startswith("brz_") else "silver"

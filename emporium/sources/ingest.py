@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,18 +54,25 @@ def ingest_table(spark: SparkSession, path: str, table: str, store: TableStore)
     return table, rows_in, rows_out, rows_in - rows_out, len(cleaned.columns)
 
 
-def ingest_raw_layer(spark: SparkSession, manifest: dict[str, str], store: TableStore) -> DataFrame:
+def ingest_raw_layer(spark: SparkSession, manifest: dict[str, str], store: TableStore,
+                     parallel_jobs: int = 4) -> DataFrame:
     """Load every file of `manifest` (source path -> table name) into the raw
     layer of `store`, replacing earlier versions.  A missing file is skipped
     with a warning and the others still load.  Returns the audit: table_name,
-    rows_in, rows_out, rows_removed, column_count."""
+    rows_in, rows_out, rows_removed, column_count.
+
+    Tables load as independent Spark jobs, up to `parallel_jobs` at a time, so
+    small tables do not leave the cluster idle while a large one loads.
+    """
     store.ensure_layer(RAW_LAYER)
-    audit = []
+    present = []
     for path, table in manifest.items():
-        if not path_exists(spark, path):
+        if path_exists(spark, path):
+            present.append((path, table))
+        else:
             log.warning("raw file %s for table %s is missing; skipped", path, table)
-            continue
-        audit.append(ingest_table(spark, path, table, store))
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        audit = list(pool.map(lambda entry: ingest_table(spark, entry[0], entry[1], store), present))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
