@@ -20,7 +20,7 @@ from emporium.plans.build import GOLD_LAYER
 from emporium.plans.warehouse import Warehouse
 from emporium.operators import quality
 from emporium.session import table_root
-from emporium.sources.files import TableStore, raw_path, read_raw
+from emporium.sources.files import TableStore, raw_path
 from emporium.sources.ingest import basename, default_manifest
 from emporium.sources.ingest import ingest_raw_layer as _ingest
 from emporium.sources.seed import load_category_lookup as _load_lookup
@@ -74,16 +74,11 @@ def clean_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_category_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _load_lookup(spark, raw_path(raw_dir, "product_category_translation"))
-
-
-def raw_table_scan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The raw orders export exactly as read, before any cleaning."""
-    return read_raw(spark, raw_path(raw_dir, "raw_orders"), "raw_orders")
+    return _load_lookup(spark, raw_path(raw_dir, "product_category_translation", spark))
 
 
 def ingest_raw_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _ingest(spark, default_manifest(raw_dir), table_store(spark, raw_dir))
+    return _ingest(spark, default_manifest(raw_dir, spark), table_store(spark, raw_dir))
 
 
 # bronze and silver ----------------------------------------------------------
@@ -370,3 +365,7 @@ def check_delivery_days(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality_suite.quality_report(warehouse(spark, raw_dir))
+
+
+def seller_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.seller_delivery_performance(warehouse(spark, raw_dir).gld_fact_orders)

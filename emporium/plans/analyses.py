@@ -186,3 +186,28 @@ def top_decile_seller_revenue_share(sellers: DataFrame) -> DataFrame:
                    F.sum(revenue).cast("decimal(20,2)").alias("total_revenue"))
     return t.select("seller_count", F.lit(k).cast("long").alias("top_seller_count"), "top_revenue",
                     "total_revenue", percent(F.col("top_revenue"), F.col("total_revenue")).alias("top_share_pct"))
+
+
+def seller_delivery_performance(fact: DataFrame) -> DataFrame:
+    """Per seller key (NULL is a group), over delivered fact rows: distinct
+    delivered orders, those delivered by the estimate and their percentage,
+    and the item-weighted mean delivery days and review score.
+
+    Rows are first reduced to one per (seller, order), so a seller holding a
+    large share of the items is combined map-side and no distinct count
+    expands the fact rows.
+    """
+    per_order = (fact.where(F.col("order_status") == "delivered")
+                 .groupBy("seller_key", "order_id").agg(
+                     F.sum("delivery_days").alias("s_days"), F.count("delivery_days").alias("n_days"),
+                     F.sum("review_score").alias("s_rev"), F.count("review_score").alias("n_rev"),
+                     F.bool_or("is_delivered_on_time").alias("on_time")))
+    g = per_order.groupBy("seller_key").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(F.col("on_time")).alias("on_time_orders"),
+        *[F.sum(c).alias(c) for c in ("s_days", "n_days", "s_rev", "n_rev")])
+    return g.select(
+        "seller_key", "delivered_orders", "on_time_orders",
+        percent(F.col("on_time_orders"), F.col("delivered_orders")).alias("on_time_rate_pct"),
+        exact_ratio(F.col("s_days"), F.col("n_days"), 5, 1).alias("avg_delivery_days"),
+        exact_ratio(F.col("s_rev"), F.col("n_rev"), 3, 2).alias("avg_review_score"))

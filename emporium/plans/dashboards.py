@@ -72,8 +72,9 @@ def category_details(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def _where_in(df: DataFrame, **lists: Iterable | None) -> DataFrame:
     for col, values in lists.items():
-        if values is not None and len(list(values)) > 0:
-            df = df.where(F.col(col).isin(list(values)))
+        values = list(values) if values is not None else []
+        if values:
+            df = df.where(F.col(col).isin(values))
     return df
 
 

@@ -97,7 +97,8 @@ def slice_fact(fact: DataFrame, dims: dict[str, DataFrame], filters: dict[str, I
     have a size fixed by parameters and are broadcast.
     """
     out = fact
-    filters = {k: list(v) for k, v in (filters or {}).items() if v is not None and len(list(v)) > 0}
+    filters = {k: list(v) for k, v in (filters or {}).items() if v is not None}
+    filters = {k: v for k, v in filters.items() if v}
     unknown = set(filters) - set(SLICERS)
     if unknown:
         raise ValueError(f"unknown slicers: {sorted(unknown)}")

@@ -151,6 +151,6 @@ class LazyCleanTables(dict):
     def __missing__(self, table: str) -> DataFrame:
         if table not in RAW_TABLES:
             raise KeyError(table)
-        df = clean_raw(read_raw(self.spark, raw_path(self.raw_dir, table), table), table)
+        df = clean_raw(read_raw(self.spark, raw_path(self.raw_dir, table, self.spark), table), table)
         self[table] = df
         return df

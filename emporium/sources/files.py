@@ -73,13 +73,23 @@ def read_raw(spark: SparkSession, path: str, table: str, *, with_file_order: boo
     return conform(df.withColumn(FILE_ORDER, order), RAW_SCHEMAS[table], keep=(FILE_ORDER,))
 
 
-def raw_path(raw_dir: str, table: str) -> str:
-    """The export of `table` in `raw_dir`: <table>.parquet, else <table>.csv."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def raw_path(raw_dir: str, table: str, spark: SparkSession | None = None) -> str:
+    """The export of `table` in `raw_dir`: <table>.parquet, else <table>.csv,
+    else <table>.csv.gz.  Without `spark` only local folders are searched and
+    a remote folder is assumed to hold Parquet."""
+    base = raw_dir.rstrip("/")
     for ext in (".parquet", ".csv", ".csv.gz"):
-        p = os.path.join(raw_dir, table + ext)
-        if os.path.exists(p) or "://" in raw_dir:
+        p = f"{base}/{table}{ext}"
+        if (path_exists(spark, p) if spark is not None else os.path.exists(p)):
             return p
-    return os.path.join(raw_dir, table + ".parquet")
+    return f"{base}/{table}.parquet"
 
 
 class TableStore:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators.cleaning import clean_raw
-from emporium.sources.files import TableStore, read_raw
+from emporium.sources.files import TableStore, path_exists, read_raw
 from emporium.sources.seed import LOOKUP, load_category_lookup
 
 log = logging.getLogger(__name__)
@@ -31,14 +31,6 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_table(spark: SparkSession, path: str, table: str, store: TableStore) -> tuple:
     """Clean one export into raw.<table>; returns its audit row."""
     obs_in, obs_out = Observation(f"{table}_in"), Observation(f"{table}_out")
@@ -81,11 +73,11 @@ def manifest_for(raw_dir: str, tables, locate) -> dict[str, str]:
     return {locate(raw_dir, t): t for t in tables}
 
 
-def default_manifest(raw_dir: str) -> dict[str, str]:
+def default_manifest(raw_dir: str, spark: SparkSession | None = None) -> dict[str, str]:
     """<raw_dir>/<table>.parquet (or .csv) for each of the nine raw tables."""
     from emporium.schemas import RAW_TABLES
     from emporium.sources.files import raw_path
-    return manifest_for(raw_dir, RAW_TABLES, raw_path)
+    return manifest_for(raw_dir, RAW_TABLES, lambda d, t: raw_path(d, t, spark))
 
 
 def basename(path: str) -> str:

@@ -174,3 +174,18 @@ def test_delivery_histogram_bins(spark):
                                  "order_id string, delivery_days int")
     got = [tuple(r) for r in dashboards.delivery_histogram(fact, 5).collect()]
     assert got == [(-5, 1), (0, 1), (5, 1)]
+
+
+def test_seller_delivery_performance(spark):
+    fact = spark.createDataFrame(
+        [("s1", "o1", "delivered", 3, True, D("5.00")), ("s1", "o1", "delivered", 3, True, D("5.00")),
+         ("s1", "o2", "delivered", 10, False, D("2.00")), ("s1", "o3", "shipped", None, False, None),
+         (None, "o4", "delivered", None, False, None)],
+        "seller_key string, order_id string, order_status string, delivery_days int, "
+        "is_delivered_on_time boolean, review_score decimal(3,2)")
+    got = {r.seller_key: r for r in analyses.seller_delivery_performance(fact).collect()}
+    assert set(got) == {"s1", None}
+    s1 = got["s1"]
+    assert (s1.delivered_orders, s1.on_time_orders, s1.on_time_rate_pct) == (2, 1, D("50.00"))
+    assert (s1.avg_delivery_days, s1.avg_review_score) == (D("5.3"), D("4.00"))
+    assert (got[None].delivered_orders, got[None].avg_delivery_days) == (1, None)
