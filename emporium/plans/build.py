@@ -44,10 +44,12 @@ def store_gold(wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> dict
 def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> DataFrame:
     """Rebuild everything from the raw layer of `wh`.
 
-    The bronze items and the enriched orders each feed several gold tables,
-    so they are persisted (memory, then local disk) for the duration of the
-    build; the one job that counts the nine views also fills that cache, and
-    the gold writes, submitted concurrently, read the cached rows.  A lost
+    The per-order review means, the bronze items and the enriched orders each
+    feed several gold tables, so they are persisted (memory, then local disk)
+    for the duration of the build, in that order so that each cached plan
+    reuses the ones before it; the one job that counts the nine views also
+    fills that cache, and the gold writes, submitted concurrently, read the
+    cached rows.  A lost
     executor's cached blocks are recomputed from their lineage.  Gold counts
     come from the stored files' metadata.
     """
@@ -55,7 +57,7 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, paral
     wh.clean["product_category_translation"] = seeded
     wh.__dict__.pop("category_lookup", None)
     views = publish_views(wh)
-    shared = [wh.brz_order_items, wh.slv_orders_enriched]
+    shared = [wh.order_review_rollup, wh.brz_order_items, wh.slv_orders_enriched]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
