@@ -369,3 +369,7 @@ def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.seller_delivery_performance(warehouse(spark, raw_dir).gld_fact_orders)
+
+
+def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.payment_mix_by_month(warehouse(spark, raw_dir).orders_with_dates())

@@ -211,3 +211,21 @@ def seller_delivery_performance(fact: DataFrame) -> DataFrame:
         percent(F.col("on_time_orders"), F.col("delivered_orders")).alias("on_time_rate_pct"),
         exact_ratio(F.col("s_days"), F.col("n_days"), 5, 1).alias("avg_delivery_days"),
         exact_ratio(F.col("s_rev"), F.col("n_rev"), 3, 2).alias("avg_review_score"))
+
+
+def payment_mix_by_month(orders_with_dates: DataFrame) -> DataFrame:
+    """Per purchase month and primary payment type (NULL is a group) of the
+    enriched orders in the calendar: distinct orders, total paid, and that
+    total's share of the month's total paid as a percentage.
+
+    The month totals come from a second aggregation of the same per-group
+    rows, joined back on the month; both sides are a few rows per month.
+    """
+    g = orders_with_dates.groupBy("year_month", "primary_payment_type").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("total_payment_value").cast("decimal(20,2)").alias("total_payment_value"))
+    months = g.groupBy("year_month").agg(F.sum("total_payment_value").alias("_month_total"))
+    return (g.join(months, "year_month", "inner")
+            .select("year_month", "primary_payment_type", "orders", "total_payment_value",
+                    percent(F.col("total_payment_value"), F.col("_month_total"), 20, 2).alias("payment_share_pct"))
+            .orderBy("year_month", F.asc_nulls_last("primary_payment_type")))

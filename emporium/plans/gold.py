@@ -28,7 +28,7 @@ def customer_segment(total_orders: Column) -> Column:
     """0 or NULL orders 'No Orders', 1 'One-Time', 2-3 'Repeat', more 'Loyal'."""
     return (F.when(total_orders.isNull() | (total_orders == 0), "No Orders")
             .when(total_orders == 1, "One-Time")
-            .when(total_orders <= 3, "Repeat")
+            .when(total_orders.between(2, 3), "Repeat")
             .otherwise("Loyal"))
 
 
@@ -161,7 +161,7 @@ def gld_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.d
         F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
         month_name(d).alias("month_name"), F.weekofyear(d).alias("week"),
         day_name(d).alias("day_name"), iso_weekday(d).alias("day_of_week"),
-        (iso_weekday(d) >= 6).alias("is_weekend"),
+        iso_weekday(d).isin(6, 7).alias("is_weekend"),
         year_quarter(d).alias("year_quarter"), year_month(d).alias("year_month"))
 
 

@@ -133,6 +133,15 @@ class Warehouse:
         return gold.with_calendar(self.gld_fact_orders if fact is None else fact,
                                   self.gld_dim_date, self.calendar_days)
 
+    def orders_with_dates(self) -> DataFrame:
+        """Enriched orders joined to the calendar on their purchase date key;
+        orders outside the calendar drop out."""
+        from pyspark.sql import functions as F
+
+        from emporium.functions.calendar import date_key
+        keyed = self.slv_orders_enriched.withColumn("date_key", date_key(F.col("order_purchase_timestamp")))
+        return gold.with_calendar(keyed, self.gld_dim_date, self.calendar_days)
+
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 

@@ -189,3 +189,16 @@ def test_seller_delivery_performance(spark):
     assert (s1.delivered_orders, s1.on_time_orders, s1.on_time_rate_pct) == (2, 1, D("50.00"))
     assert (s1.avg_delivery_days, s1.avg_review_score) == (D("5.3"), D("4.00"))
     assert (got[None].delivered_orders, got[None].avg_delivery_days) == (1, None)
+
+
+def test_payment_mix_by_month(spark):
+    orders = spark.createDataFrame(
+        [("2017-01", "o1", "boleto", D("30.00")), ("2017-01", "o2", "credit_card", D("70.00")),
+         ("2017-01", "o2", "credit_card", D("70.00")), ("2017-02", "o3", None, D("0.00")),
+         ("2017-02", "o4", "voucher", D("-5.00")), ("2017-02", "o5", "voucher", D("10.00"))],
+        "year_month string, order_id string, primary_payment_type string, total_payment_value decimal(20,2)")
+    got = [tuple(r) for r in analyses.payment_mix_by_month(orders).collect()]
+    assert got == [("2017-01", "boleto", 1, D("30.00"), D("17.65")),
+                   ("2017-01", "credit_card", 1, D("140.00"), D("82.35")),
+                   ("2017-02", "voucher", 2, D("5.00"), D("100.00")),
+                   ("2017-02", None, 1, D("0.00"), D("0.00"))]
