@@ -233,9 +233,15 @@ def measures_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return measures.evaluate(warehouse(spark, raw_dir).fact_with_dates(), by=["year_month"])
 
 
-def revenue_mom_pct(spark: SparkSession, raw_dir: str) -> DataFrame:
+def revenue_mom_pct(spark: SparkSession, raw_dir: str, filters: dict | None = None) -> DataFrame:
+    """Month-over-month revenue change; non-date slicers in `filters` apply to
+    the fact before the shift, date slicers to the months after it."""
     wh = warehouse(spark, raw_dir)
-    return measures.monthly_revenue_change(wh.fact_with_dates(), wh.gld_dim_date)
+    filters = filters or {}
+    date_part = {k: v for k, v in filters.items() if k in measures.DATE_SLICERS}
+    other = {k: v for k, v in filters.items() if k not in measures.DATE_SLICERS}
+    fact = _sliced_fact(wh, other)
+    return measures.monthly_revenue_change(wh.fact_with_dates(fact), wh.gld_dim_date, date_part)
 
 
 def sliced_measures(spark: SparkSession, raw_dir: str, filters: dict | None = None) -> DataFrame:

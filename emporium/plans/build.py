@@ -41,23 +41,28 @@ def store_gold(wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> dict
     return dict(zip(GOLD_MODELS, stored))
 
 
-def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> DataFrame:
+# Models read by more than one step of the rebuild, in dependency order.
+SHARED_MODELS = ("order_review_rollup", "brz_order_items", "slv_orders_enriched")
+
+
+def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, parallel_jobs: int = 4,
+                    persist_models: tuple[str, ...] = SHARED_MODELS) -> DataFrame:
     """Rebuild everything from the raw layer of `wh`.
 
-    The per-order review means, the bronze items and the enriched orders each
-    feed several gold tables, so they are persisted (memory, then local disk)
-    for the duration of the build, in that order so that each cached plan
-    reuses the ones before it; the one job that counts the nine views also
-    fills that cache, and the gold writes, submitted concurrently, read the
-    cached rows.  A lost
-    executor's cached blocks are recomputed from their lineage.  Gold counts
-    come from the stored files' metadata.
+    The models in `persist_models` (by default the per-order review means, the
+    bronze items and the enriched orders, which feed several gold tables) are
+    persisted, memory then local disk, for the duration of the build, in
+    dependency order so that each cached plan reuses the ones before it.  The
+    one job that counts the nine views fills that cache, and the gold writes,
+    submitted concurrently, read the cached rows.  A lost executor's cached
+    blocks are recomputed from their lineage.  Gold counts come from the
+    stored files' metadata.
     """
     seeded = store.write(wh.category_lookup, SEED_LAYER, "product_category_translation")
     wh.clean["product_category_translation"] = seeded
     wh.__dict__.pop("category_lookup", None)
     views = publish_views(wh)
-    shared = [wh.order_review_rollup, wh.brz_order_items, wh.slv_orders_enriched]
+    shared = [wh.model(name) for name in persist_models]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:

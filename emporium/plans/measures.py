@@ -120,20 +120,33 @@ def slice_fact(fact: DataFrame, dims: dict[str, DataFrame], filters: dict[str, I
     return out
 
 
-def monthly_revenue_change(fact_with_dates: DataFrame, dates: DataFrame) -> DataFrame:
+DATE_SLICERS = ("year", "quarter", "year_month")
+
+
+def monthly_revenue_change(fact_with_dates: DataFrame, dates: DataFrame,
+                           date_filters: dict[str, Iterable] | None = None) -> DataFrame:
     """Revenue per calendar month and its change against the preceding
     calendar month, months without sales included.
 
     The month grid comes from the calendar; the preceding month is found by an
     equi-join on a month number shifted by one, so a gap in sales is still
-    compared with the right month and no ordered window is needed.
+    compared with the right month and no ordered window is needed.  Slicers on
+    other dimensions belong on the fact before this call; `date_filters`
+    (year, quarter, year_month lists) select output months after the shift,
+    so a selected January is still compared with December.
     """
     month_no = F.year("order_date") * 12 + F.month("order_date")
-    grid = dates.select("year_month", month_no.alias("month_no")).distinct()
+    grid = dates.select("year_month", "year", "quarter", month_no.alias("month_no")).distinct()
     revenue = fact_with_dates.groupBy("year_month").agg(F.sum("price").cast(SUM_MONEY).alias("total_revenue"))
     cur = grid.join(revenue, "year_month", "left")
     prev = cur.select((F.col("month_no") + 1).alias("month_no"), F.col("total_revenue").alias("previous_revenue"))
     out = cur.join(prev, "month_no", "left")
+    for name, values in (date_filters or {}).items():
+        if name not in DATE_SLICERS:
+            raise ValueError(f"not a date slicer: {name}")
+        values = list(values) if values is not None else []
+        if values:
+            out = out.where(F.col(name).isin(values))
     change = F.coalesce(F.col("total_revenue"), F.lit(0)) - F.col("previous_revenue")
     return out.select(
         "year_month", "total_revenue", "previous_revenue",

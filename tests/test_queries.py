@@ -202,3 +202,18 @@ def test_payment_mix_by_month(spark):
                    ("2017-01", "credit_card", 1, D("140.00"), D("82.35")),
                    ("2017-02", "voucher", 2, D("5.00"), D("100.00")),
                    ("2017-02", None, 1, D("0.00"), D("0.00"))]
+
+
+def test_revenue_change_under_slicers(spark):
+    orders = [order("o1", bought="2016-12-10 10:00:00"), order("o2", bought="2017-01-10 10:00:00"),
+              order("o3", bought="2017-01-11 10:00:00")]
+    items = [item("o1", 1, price="100.00", product="p1"), item("o2", 1, price="150.00", product="p1"),
+             item("o3", 1, price="999.00", product="p2")]
+    products = [{"product_id": "p1", "product_category_name": "a"}, {"product_id": "p2", "product_category_name": "b"}]
+    wh = warehouse(spark, orders=orders, items=items, products=products)
+    dims = {"gld_dim_products": wh.gld_dim_products}
+    fact = measures.slice_fact(wh.gld_fact_orders, dims, {"product_category": ["a"]})
+    out = measures.monthly_revenue_change(wh.fact_with_dates(fact), wh.gld_dim_date, {"year": [2017], "quarter": [1]})
+    got = {r.year_month: (r.total_revenue, r.previous_revenue, r.revenue_mom_pct) for r in out.collect()}
+    assert set(got) == {"2017-01", "2017-02", "2017-03"}
+    assert got["2017-01"] == (D("150.00"), D("100.00"), D("0.5"))
