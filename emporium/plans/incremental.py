@@ -29,6 +29,7 @@ from emporium.functions.text import clean_text
 from emporium.plans.gold import FACT_COLUMNS
 from emporium.plans.warehouse import Warehouse
 from emporium.session import shared_dir
+from emporium.sources.files import path_exists
 
 BUCKET = "order_bucket"
 DEFAULT_BUCKETS = 64
@@ -69,9 +70,14 @@ def refresh_fact(spark: SparkSession, fact_path: str, all_raw: dict[str, DataFra
 
     `all_raw` holds the four raw order tables over old and new files together,
     `new_raw` only the new files; `clean(df, table)` is the raw cleaning.
-    Returns the stored fact after the merge.
+    Returns the stored fact after the merge.  When nothing is stored at
+    `fact_path` yet, the whole fact is built from `all_raw` and stored.
     """
     shared_dir(spark)
+    if not path_exists(spark, fact_path):
+        full = Warehouse(spark, {t: clean(all_raw[t], t) for t in ORDER_TABLES}).gld_fact_orders
+        store_fact(full, fact_path, buckets)
+        return read_fact(spark, fact_path)
     changed = changed_orders(new_raw).persist()
     cleaned = {t: clean(narrowed(all_raw[t], changed), t) for t in ORDER_TABLES}
     recomputed = Warehouse(spark, cleaned).gld_fact_orders.withColumn(

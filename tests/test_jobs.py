@@ -97,3 +97,10 @@ def test_incremental_refresh_matches_full_rebuild(spark, data_dir, scratch):
     assert _multiset(out) == _multiset(full)
     assert before and _multiset(incremental.refresh_fact(spark, path, all_raw, new, clean_raw, buckets=8)) == \
         _multiset(full)
+
+
+def test_incremental_refresh_without_stored_fact_builds_it(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.001")
+    all_raw = {t: read_raw(spark, raw_path(src, t), t) for t in incremental.ORDER_TABLES}
+    out = incremental.refresh_fact(spark, os.path.join(scratch, "fact"), all_raw, all_raw, clean_raw, buckets=4)
+    assert _multiset(out) == _multiset(Warehouse.from_raw_files(spark, src).gld_fact_orders)
