@@ -8,10 +8,11 @@ rebuild just the orders that occur in the new files:
 1. changed orders: the distinct cleaned order ids of the new files;
 2. recomputed rows: the fact built from all raw rows (old and new) of the
    changed orders only, each raw table narrowed by a semi-join first;
-3. the stored fact is partitioned by a hash bucket of order_id; the buckets
-   holding changed orders are rewritten with their unchanged rows plus the
-   recomputed ones, by dynamic partition overwrite, and no other file is
-   touched.
+3. the stored fact is partitioned by a hash bucket of order_id; only the
+   buckets holding changed orders are read (partition pruning) and rewritten
+   with their unchanged rows plus the recomputed ones, by dynamic partition
+   overwrite, and no other file is touched.  Size the bucket count so a
+   bucket stays a small share of the fact (thousands at very large scale).
 
 The rewritten buckets are checkpointed to the shared folder before the
 overwrite, because they are computed from the files being replaced.  Running
@@ -82,9 +83,12 @@ def refresh_fact(spark: SparkSession, fact_path: str, all_raw: dict[str, DataFra
     cleaned = {t: clean(narrowed(all_raw[t], changed), t) for t in ORDER_TABLES}
     recomputed = Warehouse(spark, cleaned).gld_fact_orders.withColumn(
         BUCKET, order_bucket(F.col("order_id"), buckets))
-    touched = changed.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET)).distinct()
+    # At most `buckets` small integers, so they may come to the driver; the
+    # filter on the partition column then reads only the touched buckets.
+    touched = [r[0] for r in changed.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET))
+               .distinct().collect()]
     stored = spark.read.parquet(fact_path)
-    kept = (stored.join(touched, BUCKET, "left_semi")
+    kept = (stored.where(F.col(BUCKET).isin(touched))
             .join(changed, "order_id", "left_anti"))
     rewritten = kept.unionByName(recomputed).checkpoint(eager=True)
     (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
