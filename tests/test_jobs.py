@@ -104,3 +104,22 @@ def test_incremental_refresh_without_stored_fact_builds_it(spark, data_dir, scra
     all_raw = {t: read_raw(spark, raw_path(src, t), t) for t in incremental.ORDER_TABLES}
     out = incremental.refresh_fact(spark, os.path.join(scratch, "fact"), all_raw, all_raw, clean_raw, buckets=4)
     assert _multiset(out) == _multiset(Warehouse.from_raw_files(spark, src).gld_fact_orders)
+
+
+def test_csv_exports_ingest_like_parquet(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.001")
+    manifest = {}
+    for t in RAW_TABLES:
+        out = os.path.join(scratch, "csv", f"{t}.csv")
+        (spark.read.parquet(raw_path(src, t)).coalesce(1).write
+         .options(header=True, escape='"', quoteAll=False, ignoreLeadingWhiteSpace=False,
+                  ignoreTrailingWhiteSpace=False)
+         .csv(out))
+        manifest[out] = t
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    audit = {r.table_name: r for r in ingest_raw_layer(spark, manifest, store).collect()}
+    wh = Warehouse.from_raw_files(spark, src)
+    for t in RAW_TABLES:
+        expected = wh.clean[t]
+        assert audit[t].rows_in == spark.read.parquet(raw_path(src, t)).count(), t
+        assert _multiset(store.read("raw", t)) == _multiset(expected), t
