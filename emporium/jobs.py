@@ -379,3 +379,69 @@ def seller_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.payment_mix_by_month(warehouse(spark, raw_dir).orders_with_dates())
+
+
+# single measures -----------------------------------------------------------
+
+def _measure(spark, raw_dir, name):
+    return measures.evaluate(warehouse(spark, raw_dir).gld_fact_orders).select(name)
+
+
+def total_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sum of item prices, freight excluded."""
+    return _measure(spark, raw_dir, "total_revenue")
+
+
+def total_freight(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sum of freight values."""
+    return _measure(spark, raw_dir, "total_freight")
+
+
+def total_order_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sum of price plus freight per item."""
+    return _measure(spark, raw_dir, "total_order_value")
+
+
+def average_order_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per distinct order; 0 without orders."""
+    return _measure(spark, raw_dir, "average_order_value")
+
+
+def total_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct orders."""
+    return _measure(spark, raw_dir, "total_orders")
+
+
+def total_items_sold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows."""
+    return _measure(spark, raw_dir, "total_items_sold")
+
+
+def total_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct non-null customers."""
+    return _measure(spark, raw_dir, "total_customers")
+
+
+def average_delivery_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item-weighted mean delivery days."""
+    return _measure(spark, raw_dir, "average_delivery_days")
+
+
+def on_time_delivery_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct on-time orders over distinct orders, any status, 0-1 scale."""
+    return _measure(spark, raw_dir, "on_time_delivery_rate")
+
+
+def average_review_score(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item-weighted mean review score."""
+    return _measure(spark, raw_dir, "average_review_score")
+
+
+def late_delivery_avg_review(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean review of rows not delivered on time."""
+    return _measure(spark, raw_dir, "late_delivery_avg_review")
+
+
+def on_time_delivery_avg_review(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean review of rows delivered on time."""
+    return _measure(spark, raw_dir, "on_time_delivery_avg_review")
