@@ -14,7 +14,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints and intermediate tables go there so that any executor can read
     them after another one is lost.  In local mode, when the setting is absent,
-    a fresh temporary folder is created and set; on a cluster an absent setting
+    a fresh temporary folder is created for the session; on a cluster an absent setting
     is an error, because a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
@@ -25,10 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or path
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="emporium-scratch-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    sc.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="emporium-scratch-"))
+    return sc.getCheckpointDir()
 
 
 def table_root(spark: SparkSession) -> str:
