@@ -99,10 +99,12 @@ def find_copies(spark: SparkSession, docs: DataFrame, text: str = "text", doc_id
     facts = docs.select(row_id().alias(ROW), F.col(doc_id).alias("doc_id"),
                         F.char_length(F.coalesce(F.col(text), F.lit(""))).alias("n_chars"),
                         F.sha2(without_white_space(F.col(text)).cast("binary"), 256).alias("text_sha256"))
-    rows = Scratch(spark, "copies").store(facts.join(named, ROW), "rows")
+    scratch = Scratch(spark, "copies")
+    rows = scratch.store(facts.join(named, ROW), "rows")
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col(ROW)))
     groups = (rows.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
               .select("level", "name", F.col("best.doc_id").alias("keep_id"), F.col(f"best.{ROW}").alias("keep_row"),
                       "group_size"))
-    return rows.join(groups, ["level", "name"]).select(
+    # Stored, so that Spark can deal the rows of a large group to several tasks.
+    return rows.join(scratch.store(groups, "groups"), ["level", "name"]).select(
         ROW, "doc_id", "keep_id", "group_size", (F.col(ROW) == F.col("keep_row")).alias("kept"), "text_sha256")

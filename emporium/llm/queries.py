@@ -7,16 +7,37 @@ decisions, with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm import chat_trees, exact_dedup, packing
+from emporium.llm import chat_trees, exact_dedup, language_id, packing, toxicity
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir.rstrip('/')}/{name}.parquet")
 
 
+def _part(parts: int, held_out: int = 2) -> Column:
+    """Whether a document is held out from training, by its id alone."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held_out, F.lit(False))
+
+
+def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them."""
+    docs = _table(spark, corpus_dir, "documents").withColumn("held_out", _part(4))
+    filters = language_id.train(spark, docs.where("NOT held_out"))
+    return language_id.identify(spark, docs, filters, keep=("doc_id", "held_out"))
+
+
+def toxicity_grades(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The severity of each document's toxicity: none, toxic, or toxic and of
+    low quality besides, as learnt from the labels."""
+    docs = _table(spark, corpus_dir, "documents")
+    grades = _table(spark, corpus_dir, "labels").select(
+        "doc_id", F.expr("CASE WHEN toxic = 0 THEN 0 WHEN quality = 1 THEN 1 ELSE 2 END").alias("grade"))
+    return toxicity.grade(spark, docs, toxicity.train(spark, docs, grades))
+
+
 def exact_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Which document stays of each group of texts equal but for white space."""
     found = exact_dedup.find_copies(spark, _table(spark, corpus_dir, "documents"))
