@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm import chat_trees, exact_dedup, language_id, packing, toxicity
+from emporium.llm import chat_trees, exact_dedup, hidden_markov, language_id, packing, templates, toxicity
+from emporium.llm.scratch import ROW, row_id
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,21 @@ def _part(parts: int, held_out: int = 2) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held_out, F.lit(False))
 
 
+def text_likelihood(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How likely each document is under a hidden Markov model of the corpus,
+    learnt from six sevenths of it."""
+    docs = _table(spark, corpus_dir, "documents").select(row_id().alias(ROW), "doc_id", _part(7).alias("held_out"))
+    scores = hidden_markov.score_texts(spark, _table(spark, corpus_dir, "documents").withColumn("held_out", _part(7)),
+                                       "NOT held_out")
+    return docs.join(scores, ROW).drop(ROW)
+
+
+def benchmark_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents that hold passages of benchmark items, with the items."""
+    return templates.find_passages(spark, _table(spark, corpus_dir, "documents"),
+                                   _table(spark, corpus_dir, "benchmark"))
+
+
 def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The language of each document, learnt from three quarters of them."""
     docs = _table(spark, corpus_dir, "documents").withColumn("held_out", _part(4))
