@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.flat import LOWER, WHITE_SPACE, RangeHashes, flatten, mix, pieces, words
 from emporium.llm.scratch import ROW, Scratch, row_id
+from emporium.llm.tasks import map_batches
 
 STATES = 8
 CLASSES = 4096
@@ -147,7 +148,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
             keys, n = np.unique(_tokens(piece["text"])[0], return_counts=True)
             yield pa.record_batch({"word": keys.view(np.int64), "n": n})
 
-    counts = scratch.store(taught.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+    counts = scratch.store(taught.transform(map_batches, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
                            "counts")
     by_class = (counts.groupBy((F.col("word").bitwiseAND(CLASSES - 1)).alias("class"))
                 .agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas())
@@ -166,7 +167,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
             if not np.isscalar(total):
                 yield pa.record_batch({"place": np.arange(len(total)), "n": total})
 
-        summed = taught.mapInArrow(expect, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+        summed = taught.transform(map_batches, expect, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
         expected = np.zeros(STATES * (1 + STATES + CLASSES))
         expected[summed["place"]] = summed["n"]
         model = HiddenMarkov.from_counts(expected, class_tokens)
@@ -203,9 +204,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
             yield pa.record_batch({ROW: row, "word": keys[~is_common].view(np.int64)})
 
     # Only words outside the common ones are looked up by a join, so no word is hot.
-    looked_up = (rows.mapInArrow(rare, f"{ROW} long, word long").join(counts, "word").groupBy(ROW)
+    looked_up = (rows.transform(map_batches, rare, f"{ROW} long, word long").join(counts, "word").groupBy(ROW)
                  .agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    scored = rows.mapInArrow(forward, f"{ROW} long, n_tokens long, common long, common_logs double, states double")
+    scored = rows.transform(map_batches, forward, f"{ROW} long, n_tokens long, common long, common_logs double, states double")
     logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0))
     unit = float(np.log10(train_tokens + vocabulary + 1))
     return scored.join(looked_up, ROW, "left").select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.flat import NOT_LETTERS, flatten, mix, pieces
 from emporium.llm.scratch import Scratch
+from emporium.llm.tasks import map_batches
 
 GRAM_BYTES = 4
 SLOTS_PER_GRAM = 3
@@ -106,7 +107,7 @@ def train(spark: SparkSession, docs: DataFrame, text: str = "text", lang: str =
             yield pa.record_batch({"gram": keys.astype(np.int64), "n": n})
 
     counted = (docs.select(_readable(text).alias("text"), F.col(lang).alias("lang"))
-               .mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+               .transform(map_batches, count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
                .withColumn("language", F.shiftright("gram", 32).cast("int")))
     counted = Scratch(spark, "languages").store(counted, "grams")
     totals = counted.groupBy("language").agg(F.sum("n").alias("total"))
@@ -144,5 +145,5 @@ def identify(spark: SparkSession, docs: DataFrame, filters: LanguageFilters, tex
                 [*piece.columns[:len(keep)], pa.array(names[best], pa.string()), pa.array(score)],
                 [*piece.schema.names[:len(keep)], "lang_pred", "score"])
 
-    found = rows.mapInArrow(decide, f"{fields}, lang_pred string, score double")
+    found = rows.transform(map_batches, decide, f"{fields}, lang_pred string, score double")
     return found.select(*[F.col(f"keep_{k}").alias(c) for k, c in enumerate(keep)], "lang_pred", "score")

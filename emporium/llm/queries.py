@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm import chat_trees, exact_dedup, hidden_markov, language_id, packing, templates, toxicity
+from emporium.llm import (
+    chat_trees, cover_dedup, exact_dedup, hidden_markov, language_id, near_dedup, packing, templates, toxicity)
 from emporium.llm.scratch import ROW, row_id
 
 
@@ -32,6 +33,18 @@ def text_likelihood(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return docs.join(scores, ROW).drop(ROW)
 
 
+def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, and which one stays."""
+    return near_dedup.find_near_copies(spark, _table(spark, corpus_dir, "documents")).drop(ROW)
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words or more that
+    an earlier document has."""
+    kept = cover_dedup.remove_repeats(spark, _table(spark, corpus_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The documents that hold passages of benchmark items, with the items."""
     return templates.find_passages(spark, _table(spark, corpus_dir, "documents"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.flat import LOWER, NOT_LETTERS, RangeHashes, flatten, mix, pieces, words
+from emporium.llm.tasks import map_batches
 
 #: Words in a window; items down to SHORTEST words are looked up as a whole.
 WINDOW, SHORTEST = 13, 8
@@ -155,7 +156,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, do
                                            "item": pa.array([block.value.ids[k] for k in item]),
                                            "windows": pa.array(windows, pa.int64()), "changed": pa.array(changed)})
 
-        return docs.select(F.col(doc_key).alias("doc"), "text").mapInArrow(tasks, fields)
+        return docs.select(F.col(doc_key).alias("doc"), "text").transform(map_batches, tasks, fields)
 
     found = reduce(DataFrame.unionByName, map(look_up, range(blocks)))
     return found.select(F.col("doc").alias(doc_key), F.col("item").alias(item_key), "windows", "changed")

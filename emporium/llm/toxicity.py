@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.flat import LOWER, NOT_LETTERS, RangeHashes, flatten, pieces, words
+from emporium.llm.tasks import map_batches
 
 #: Labelled rows that the model is fitted on, at most.
 SAMPLE_ROWS = 20_000
@@ -108,7 +109,7 @@ def train(spark: SparkSession, docs: DataFrame, grades: DataFrame, sample_rows:
             yield pa.record_batch({"word": found.view(np.int64), "n": np.bincount(place, minlength=len(found)),
                                    "toxic": np.bincount(place, toxic[texts], len(found)).astype(np.int64)})
 
-    counted = labelled.mapInArrow(spread, "word long, n long, toxic long").groupBy("word").agg(
+    counted = labelled.transform(map_batches, spread, "word long, n long, toxic long").groupBy("word").agg(
         F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS)
     surprise = F.abs(F.col("toxic") - F.col("n") * top[2]) / F.sqrt(F.col("n"))
     chosen = counted.orderBy(surprise.desc(), "word").limit(VOCABULARY).select("word").toPandas()["word"]
@@ -124,7 +125,7 @@ def train(spark: SparkSession, docs: DataFrame, grades: DataFrame, sample_rows:
             parts = np.split(at.astype(np.int32), np.searchsorted(texts, np.arange(1, len(piece))))
             yield pa.record_batch({"grade": piece["grade"], "places": pa.array(parts, pa.list_(pa.int32()))})
 
-    rows = labelled.mapInArrow(places, "grade int, places array<int>").toArrow()
+    rows = labelled.transform(map_batches, places, "grade int, places array<int>").toArrow()
     sizes = np.array([len(x) for x in rows["places"]], int)
     model.fit(np.repeat(np.arange(len(sizes)), sizes), rows["places"].combine_chunks().flatten().to_numpy(),
               rows["grade"].to_numpy())
@@ -145,5 +146,4 @@ def grade(spark: SparkSession, docs: DataFrame, model: SeverityModel) -> DataFra
                                    "severity": chances.sum(1)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, toxic boolean, grade int, severity double")
+    return docs.select("doc_id", "text").transform(map_batches, score, f"doc_id {kind}, toxic boolean, grade int, severity double")
