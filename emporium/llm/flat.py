@@ -100,3 +100,8 @@ class RangeHashes:
     def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[begins]) * self._back[begins] + (ends - begins).astype(np.uint64),
                    self._seed)
+
+    def windows(self, size: int) -> np.ndarray:
+        """Hashes of all ranges of `size` values, in order."""
+        n = max(0, len(self._sums) - size)
+        return mix((self._sums[size:] - self._sums[:n]) * self._back[:n] + np.uint64(size), self._seed)

@@ -29,9 +29,11 @@ ENDING = 3
 ROUNDS = 6
 #: Tokens in a stretch of text that a Baum-Welch step treats as one sequence.
 STRETCH = 64
-#: The most frequent words, whose counts every task gets.
-COMMON_WORDS = 50_000
+#: A word is common if it makes up at least this share of all tokens.  There are
+#: at most 1 / COMMON_SHARE such words, and every task gets their counts.
+COMMON_SHARE = 2e-5
 PIECE_BYTES = 4 << 20
+_ONES = np.ones(STATES)
 #: The word that ends each text; it is the only one of class 0.
 END = 0
 
@@ -69,25 +71,32 @@ class HiddenMarkov:
         """Expected counts of first states, of steps between states and of
         classes in states, as one flat array.  `kinds` has a row for each
         sequence; -1 fills rows that are shorter."""
-        n, length = kinds.shape
-        there, emit = kinds >= 0, self.classes.T[kinds]
+        kinds = np.ascontiguousarray(kinds.T)  # a step of all sequences lies together
+        length, n = kinds.shape
+        there = kinds >= 0
+        emit = np.ascontiguousarray(self.classes.T)[kinds]
         emit[~there] = 1
         ahead, scale = np.empty((length, n, STATES)), np.empty((length, n, 1))
-        state = self.first * emit[:, 0]
+        state = self.first * emit[0]
         for t in range(length):
             if t:
-                state = (state @ self.next) * emit[:, t]
-            scale[t, :, 0] = state.sum(1)
+                state = (state @ self.next) * emit[t]
+            scale[t] = (state @ _ONES)[:, None]
             ahead[t] = state = state / scale[t]
         steps, back = np.zeros((STATES, STATES)), np.ones((n, STATES))
+        emit /= scale
         for t in reversed(range(length - 1)):
             # Places after the end of a sequence tell nothing about it.
-            onward = emit[:, t + 1] * back / scale[t + 1]
-            steps += (ahead[t] * there[:, t + 1, None]).T @ onward
-            back = np.where(there[:, t + 1, None], onward @ self.next.T, 1)
+            onward = emit[t + 1] * back
+            if there[t + 1].all():
+                steps += ahead[t].T @ onward
+                back = onward @ self.next.T
+            else:
+                steps += (ahead[t] * there[t + 1, :, None]).T @ onward
+                back = np.where(there[t + 1, :, None], onward @ self.next.T, 1)
             ahead[t] *= back  # from here on the chance given the whole sequence
-        states = ahead.transpose(1, 0, 2)[there]
-        classes = [np.bincount(kinds[there], states[:, k], CLASSES) for k in range(STATES)]
+        kinds, states = kinds[there], ahead[there]
+        classes = [np.bincount(kinds, states[:, k], CLASSES) for k in range(STATES)]
         return np.concatenate([ahead[0].sum(0), (steps * self.next).ravel(), *classes])
 
     @classmethod
@@ -111,7 +120,7 @@ class HiddenMarkov:
         emit = np.ascontiguousarray(self.classes.T)
         for t, n in enumerate(running):
             state = (state[:n] @ self.next if t else state[:n]) * emit[kinds[begins[:n] + t]]
-            scale = state.sum(1)
+            scale = state @ _ONES
             total[:n] += np.log10(scale)
             state = state / scale[:, None]
         out = np.empty(len(order))
@@ -148,8 +157,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
             keys, n = np.unique(_tokens(piece["text"])[0], return_counts=True)
             yield pa.record_batch({"word": keys.view(np.int64), "n": n})
 
-    counts = scratch.store(taught.transform(map_batches, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                           "counts")
+    counted = taught.transform(map_batches, count, "word long, n long")
+    counts = scratch.store(counted.groupBy("word").agg(F.sum("n").alias("n")), "counts")
     by_class = (counts.groupBy((F.col("word").bitwiseAND(CLASSES - 1)).alias("class"))
                 .agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas())
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -167,12 +176,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
             if not np.isscalar(total):
                 yield pa.record_batch({"place": np.arange(len(total)), "n": total})
 
-        summed = taught.transform(map_batches, expect, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+        summed = (taught.transform(map_batches, expect, "place long, n double").groupBy("place")
+                  .agg(F.sum("n").alias("n")).toPandas())
         expected = np.zeros(STATES * (1 + STATES + CLASSES))
         expected[summed["place"]] = summed["n"]
         model = HiddenMarkov.from_counts(expected, class_tokens)
 
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = counts.where(F.col("n") >= COMMON_SHARE * train_tokens).toPandas()
     words_, n_ = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.float64)
     order = np.argsort(words_)
     # A token's chance in its class: its count plus one, where one more word is unseen.
@@ -206,7 +216,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
     # Only words outside the common ones are looked up by a join, so no word is hot.
     looked_up = (rows.transform(map_batches, rare, f"{ROW} long, word long").join(counts, "word").groupBy(ROW)
                  .agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    scored = rows.transform(map_batches, forward, f"{ROW} long, n_tokens long, common long, common_logs double, states double")
+    scored = rows.transform(map_batches, forward,
+                            f"{ROW} long, n_tokens long, common long, common_logs double, states double")
     logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0))
     unit = float(np.log10(train_tokens + vocabulary + 1))
     return scored.join(looked_up, ROW, "left").select(

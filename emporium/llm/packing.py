@@ -159,7 +159,9 @@ def pack(docs: DataFrame, rank_file: str, size: int = 2048, doc_id: str = "doc_i
                 number += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
 
-    return docs.selectExpr(f"`{doc_id}` AS doc_id", f"`{text}` AS text").transform(map_batches, tasks, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+    return docs.selectExpr(f"`{doc_id}` AS doc_id", f"`{text}` AS text").transform(
+        map_batches, tasks,
+        "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
 def rank_file(folder: str | None = None) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    chat_trees, cover_dedup, exact_dedup, hidden_markov, language_id, near_dedup, packing, templates, toxicity)
+    chat_trees, cover_dedup, exact_dedup, hidden_markov, language_id, near_dedup, packing, suffix_dedup,
+    templates, toxicity)
 from emporium.llm.scratch import ROW, row_id
 
 
@@ -45,6 +46,13 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_strings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes or more that
+    an earlier document has."""
+    kept = suffix_dedup.remove_repeats(spark, _table(spark, corpus_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The documents that hold passages of benchmark items, with the items."""
     return templates.find_passages(spark, _table(spark, corpus_dir, "documents"),

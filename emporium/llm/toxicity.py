@@ -146,4 +146,5 @@ def grade(spark: SparkSession, docs: DataFrame, model: SeverityModel) -> DataFra
                                    "severity": chances.sum(1)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").transform(map_batches, score, f"doc_id {kind}, toxic boolean, grade int, severity double")
+    return docs.select("doc_id", "text").transform(
+        map_batches, score, f"doc_id {kind}, toxic boolean, grade int, severity double")
