@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from emporium.session import shared_dir
 
 ROW = "_corpus_row"
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def row_id() -> Column:
@@ -43,12 +43,17 @@ class Scratch:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write `df` as table `name` and return the stored rows."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        conf = self.spark.conf
+        before = conf.get(CLEAN_SHUFFLES)
+        # The rows are stored, so nothing reads the shuffle files again; without
+        # this the disk would hold those of all steps of a job at once.
+        conf.set(CLEAN_SHUFFLES, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            conf.set(CLEAN_SHUFFLES, before)
         self._written.add(name)
-        schema = df.schema
-        del df
-        self._release_shuffles()
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
         """Delete tables that this object wrote and nothing reads any more."""
@@ -58,10 +63,3 @@ class Scratch:
             self._written.remove(name)
             path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             path.getFileSystem(conf).delete(path, True)
-
-    def _release_shuffles(self) -> None:
-        """Spark deletes the shuffle files of a finished query once its driver
-        objects are collected; ask for that now, so that the disk holds one
-        step of a job at a time."""
-        gc.collect()
-        self.spark.sparkContext._jvm.System.gc()

@@ -30,7 +30,7 @@ from emporium.llm.scratch import Scratch, row_id
 from emporium.llm.tasks import map_batches
 
 #: Bytes that make a repeated string, and those that an anchor is chosen by.
-STRING, CORE = 50, 20
+STRING, CORE = 50, 24
 
 
 class _Runs:
