@@ -1,8 +1,14 @@
 """Command line: run one job over a folder of raw exports.
 
+With --stored the job reads the tables that earlier jobs stored for that folder.
+With --gate the exit status is 1 when a row of the result has the status "fail",
+so that a scheduler can stop a bad build.
+
     python -m emporium --list
     python -m emporium category_revenue /data/raw --show 20
     python -m emporium build_warehouse /data/raw
+    python -m emporium top_sellers /data/raw --stored
+    python -m emporium quality_report /data/raw --gate
     python -m emporium measures_by_month /data/raw --out /data/reports/measures_by_month.parquet
 """
 
@@ -19,7 +25,7 @@ def available_jobs() -> dict:
     """Public functions of emporium.jobs that take (spark, raw_dir)."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__ or name in ("warehouse", "table_store"):
+        if name.startswith("_") or fn.__module__ != jobs.__name__ or name in ("warehouse", "stored_warehouse", "table_store"):
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "raw_dir"]:
@@ -27,6 +33,11 @@ def available_jobs() -> dict:
     return out
 
 
+def exit_status(report) -> int:
+    """1 if a row of a check report has the status "fail", else 0."""
+    return int(not report.where("status = 'fail'").isEmpty())
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m emporium", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -35,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", help="write the result here instead (.csv for CSV, else Parquet)")
+    parser.add_argument("--stored", action="store_true", help="read the stored tables of this folder")
+    parser.add_argument("--gate", action="store_true", help="exit with 1 when a check of the result failed")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; default: the environment's")
     args = parser.parse_args(argv)
     found = available_jobs()
@@ -53,14 +66,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    result = found[args.job](spark, args.raw_dir)
+    result = found[args.job](spark, jobs.stored_warehouse(spark, args.raw_dir) if args.stored else args.raw_dir)
+    if args.gate and "status" not in result.columns:
+        parser.error(f"{args.job} reports no checks")
+    if args.gate:
+        result = result.cache()  # a report is a few rows; compute it once
     if args.out:
         writer = result.write.mode("overwrite")
         (writer.option("header", True).csv(args.out) if args.out.endswith(".csv") else writer.parquet(args.out))
     else:
         result.show(args.show, truncate=False)
+    status = exit_status(result) if args.gate else 0
     spark.stop()
-    return 0
+    return status
 
 
 if __name__ == "__main__":

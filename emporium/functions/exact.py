@@ -57,17 +57,19 @@ def exact_diff_of_means(sum_a: Column, n_a: Column, sum_b: Column, n_b: Column,
     """sum_a/n_a - sum_b/n_b, exact, rounded once; NULL if a count is 0."""
     a = sum_a.cast(f"decimal(38,{MAX_SCALE})")
     b = sum_b.cast(f"decimal(38,{MAX_SCALE})")
+    # Two row counts can multiply beyond 64 bits.
+    n_a, n_b = n_a.cast("decimal(20,0)"), n_b.cast("decimal(20,0)")
     return exact_ratio(a * n_b - b * n_a, n_a * n_b, precision, scale)
 
 
 def money(col: Column, precision: int = 10) -> Column:
     """Cast to decimal(precision, 2), rounding half away from zero.  A value too
     large for the type fails the job rather than turning into NULL."""
-    limit = 10 ** (precision - 2)
+    rounded = col.cast("decimal(38,2)")
     return F.when(
-        F.abs(col) >= F.lit(limit),
+        F.abs(rounded) >= F.lit(10 ** (precision - 2)),
         F.raise_error(F.concat(F.lit(f"amount does not fit decimal({precision},2): "), col.cast("string"))),
-    ).otherwise(col).cast(f"decimal({precision},2)")
+    ).otherwise(rounded).cast(f"decimal({precision},2)")
 
 
 def percent(part: Column, whole: Column, precision: int = 5, scale: int = 2) -> Column:

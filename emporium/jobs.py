@@ -6,12 +6,16 @@ raw_order_payments, raw_order_reviews, raw_customers, raw_products,
 raw_sellers, raw_geolocation and product_category_translation, as Parquet or
 CSV.  Each job cleans what it reads, builds the models it needs, and returns
 its result as a lazy DataFrame.  Jobs that store tables write them under the
-session's warehouse folder (spark.sql.warehouse.dir), in emporium/<name of
-raw_dir>/<layer>/<table>.
+session's warehouse folder (spark.sql.warehouse.dir), in a folder for each
+raw_dir, as <layer>/<table>.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.plans import analyses, approximate, dashboards, measures, quality_suite
@@ -26,13 +30,24 @@ from emporium.sources.ingest import ingest_raw_layer as _ingest
 from emporium.sources.seed import load_category_lookup as _load_lookup
 
 
-def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    return Warehouse.from_raw_files(spark, raw_dir)
+def warehouse(spark: SparkSession, raw_dir: str | Warehouse) -> Warehouse:
+    """The models over a folder of raw exports, or those given."""
+    return raw_dir if isinstance(raw_dir, Warehouse) else Warehouse.from_raw_files(spark, raw_dir)
 
 
 def table_store(spark: SparkSession, raw_dir: str) -> TableStore:
-    """Where jobs over `raw_dir` store their tables."""
-    return TableStore(spark, f"{table_root(spark)}/emporium/{basename(raw_dir)}")
+    """Where jobs over `raw_dir` store their tables.  Each folder has a store
+    and databases of its own, also when the last parts of two paths are equal."""
+    path = raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
+    dataset = re.sub(r"\W+", "_", basename(path)) + "_" + hashlib.sha256(path.encode()).hexdigest()[:8]
+    return TableStore(spark, f"{table_root(spark)}/emporium/{dataset}", dataset)
+
+
+def stored_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """The models as `ingest_raw_layer` and `build_warehouse` stored them for
+    `raw_dir`.  Jobs take it in place of a folder, and then read gold tables
+    instead of computing them from raw exports."""
+    return Warehouse.from_store(table_store(spark, raw_dir))
 
 
 # cleaning -----------------------------------------------------------------
@@ -247,7 +262,7 @@ def revenue_mom_pct(spark: SparkSession, raw_dir: str, filters: dict | None = No
 def sliced_measures(spark: SparkSession, raw_dir: str, filters: dict | None = None) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     dims = {n: wh.model(n) for n in ("gld_dim_date", "gld_dim_products", "gld_dim_customers", "gld_dim_sellers")}
-    kept = measures.slice_fact(wh.gld_fact_orders, dims, filters, broadcast_dims=("gld_dim_date",))
+    kept = measures.slice_fact(wh.gld_fact_orders, dims, filters)
     return measures.evaluate(kept)
 
 
@@ -257,7 +272,7 @@ def _sliced_fact(wh: Warehouse, filters: dict | None):
     if not filters:
         return wh.gld_fact_orders
     dims = {n: wh.model(n) for n in ("gld_dim_date", "gld_dim_products", "gld_dim_customers", "gld_dim_sellers")}
-    return measures.slice_fact(wh.gld_fact_orders, dims, filters, broadcast_dims=("gld_dim_date",))
+    return measures.slice_fact(wh.gld_fact_orders, dims, filters)
 
 
 def executive_kpis(spark: SparkSession, raw_dir: str, years=None, quarters=None) -> DataFrame:

@@ -71,11 +71,17 @@ def keep_first(df: DataFrame, keys: list[str], order: str = FILE_ORDER) -> DataF
     return df.groupBy(*keys).agg(first).select("_first.*")
 
 
-def clean_table(df: DataFrame, rule: CleaningRule) -> DataFrame:
-    """Apply the four cleaning steps under `rule`."""
+def clean_table(df: DataFrame, rule: CleaningRule, digests: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the four cleaning steps under `rule`.
+
+    The cleaned strings in the columns `digests` are replaced by their SHA-256
+    before copies are removed, which keeps the same rows (NULL stays NULL and
+    differs from '') and moves less data.
+    """
     if rule.unchanged:
         return df
     out = clean_strings(df, whole_numbers=rule.whole_numbers)
+    out = out.withColumns({c: F.sha2(F.col(c).cast("binary"), 256) for c in digests}) if digests else out
     if rule.keep_first_by:
         if FILE_ORDER not in out.columns:
             raise ValueError(f"keeping the first row needs the {FILE_ORDER} column")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.exact import exact_avg, exact_diff_of_means, exact_ratio, percent
+from emporium.functions.exact import exact_avg, exact_diff_of_means, exact_ratio, money, percent
 
 # Upper bounds (inclusive, in days) and labels of the delivery-time buckets;
 # anything above the last bound is '06. 30+ days'.
@@ -36,7 +36,7 @@ def category_revenue(fact: DataFrame, products: DataFrame, k: int = 15) -> DataF
     p = products.select("product_key", "product_category")
     g = fact.join(p, "product_key", "inner").groupBy("product_category").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum("price").cast("decimal(12,2)").alias("total_revenue"),
+        money(F.sum("price"), 12).alias("total_revenue"),
         exact_avg(F.col("price"), 10, 2).alias("avg_price"),
         exact_avg(F.col("review_score"), 3, 2).alias("avg_review"))
     return g.orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("product_category")).limit(k)
@@ -46,7 +46,7 @@ def monthly_sales(fact_with_dates: DataFrame) -> DataFrame:
     """Orders, revenue and mean item price per calendar month with sales."""
     return (fact_with_dates.groupBy("year", "month", "month_name").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum("price").cast("decimal(12,2)").alias("total_revenue"),
+        money(F.sum("price"), 12).alias("total_revenue"),
         exact_avg(F.col("price"), 10, 2).alias("avg_item_price"))
         .orderBy("year", "month"))
 
@@ -80,7 +80,7 @@ def top_sellers(sellers: DataFrame, k: int = 25) -> DataFrame:
     """Top `k` sellers with orders by total revenue alone, ties by seller_key."""
     return (sellers.where(F.col("total_orders") > 0)
             .select("seller_key", "seller_city", "seller_state", "seller_tier", "total_orders",
-                    F.col("total_revenue").cast("decimal(12,2)").alias("total_revenue"),
+                    money(F.col("total_revenue"), 12).alias("total_revenue"),
                     "avg_review_score", "total_items_sold")
             .orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("seller_key")).limit(k))
 

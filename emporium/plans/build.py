@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.plans.warehouse import BRONZE_MODELS, GOLD_MODELS, SILVER_MODELS, Warehouse
+from emporium.plans.warehouse import BRONZE_MODELS, GOLD_LAYER, GOLD_MODELS, SILVER_MODELS, Warehouse
 from emporium.sources.files import TableStore
 
-GOLD_LAYER = "gold"
 SEED_LAYER = "seed"
 
 REPORT_SCHEMA = T.StructType([

@@ -19,10 +19,6 @@ SUM_MONEY = "decimal(20,2)"
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2018, 12, 31)
 
-# Calendars up to this many days are broadcast to the fact side of a join;
-# the size follows from the bounds alone, not from the data.
-CALENDAR_BROADCAST_DAYS = 200_000
-
 
 def customer_segment(total_orders: Column) -> Column:
     """0 or NULL orders 'No Orders', 1 'One-Time', 2-3 'Repeat', more 'Loyal'."""
@@ -165,14 +161,7 @@ def gld_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.d
         year_quarter(d).alias("year_quarter"), year_month(d).alias("year_month"))
 
 
-def calendar_days(start: dt.date, end: dt.date) -> int:
-    return (end - start).days + 1
-
-
-def with_calendar(fact: DataFrame, dates: DataFrame, days: int | None = None) -> DataFrame:
+def with_calendar(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Inner join of fact rows with calendar rows on date_key; rows outside
-    the calendar drop out.  The calendar is broadcast when its day count,
-    which the bounds fix, is at most CALENDAR_BROADCAST_DAYS."""
-    if days is not None and days <= CALENDAR_BROADCAST_DAYS:
-        dates = F.broadcast(dates)
+    the calendar drop out."""
     return fact.join(dates, "date_key", "inner")

@@ -85,16 +85,14 @@ SLICERS = {
 }
 
 
-def slice_fact(fact: DataFrame, dims: dict[str, DataFrame], filters: dict[str, Iterable] | None = None,
-               broadcast_dims: Iterable[str] = ()) -> DataFrame:
+def slice_fact(fact: DataFrame, dims: dict[str, DataFrame], filters: dict[str, Iterable] | None = None) -> DataFrame:
     """Fact rows kept by the slicer selections `filters` (slicer -> values).
 
     For each non-empty list the row needs some row of that dimension with its
     key whose attribute is in the list: OR within a list, AND across lists.
     Each list is a left-semi join with the filtered dimension, so a kept row
     counts once and dimension rows never change.  The calendar's lists are
-    applied together, since its key is unique.  Dimensions in `broadcast_dims`
-    have a size fixed by parameters and are broadcast.
+    applied together, since its key is unique.
     """
     out = fact
     filters = {k: list(v) for k, v in (filters or {}).items() if v is not None}
@@ -108,8 +106,6 @@ def slice_fact(fact: DataFrame, dims: dict[str, DataFrame], filters: dict[str, I
         for c in date_conds[1:]:
             cond = cond & c
         keys = dims["gld_dim_date"].where(cond).select("date_key")
-        if "gld_dim_date" in broadcast_dims:
-            keys = F.broadcast(keys)
         out = out.join(keys, "date_key", "left_semi")
     for name, values in filters.items():
         dim, key, attr = SLICERS[name]

@@ -13,15 +13,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators.cleaning import clean_raw
+from emporium.operators.cleaning import clean_raw, clean_table
 from emporium.plans import bronze, gold, silver
-from emporium.schemas import RAW_TABLES
-from emporium.sources.files import raw_path, read_raw
+from emporium.schemas import CLEANING_RULES, FREE_TEXT, RAW_TABLES
+from emporium.sources.files import TableStore, raw_path, read_raw
 
 BRONZE_MODELS = ("brz_orders", "brz_customers", "brz_products", "brz_sellers",
                  "brz_order_items", "brz_order_payments", "brz_order_reviews")
 SILVER_MODELS = ("slv_orders_enriched", "slv_products_translated")
 GOLD_MODELS = ("gld_fact_orders", "gld_dim_customers", "gld_dim_products", "gld_dim_sellers", "gld_dim_date")
+RAW_LAYER, GOLD_LAYER = "raw", "gold"
 
 
 class Warehouse:
@@ -43,6 +44,14 @@ class Warehouse:
         """Read the raw exports in `raw_dir` and clean them on the fly."""
         return cls(spark, LazyCleanTables(spark, raw_dir), **kw)
 
+    @classmethod
+    def from_store(cls, store: TableStore, **kw) -> "Warehouse":
+        """Gold models as they are stored; all others are built on first use
+        from the stored raw layer."""
+        wh = cls(store.spark, StoredCleanTables(store), **kw)
+        vars(wh).update({name: store.read(GOLD_LAYER, name) for name in GOLD_MODELS})
+        return wh
+
     # bronze
     @cached_property
     def brz_orders(self) -> DataFrame:
@@ -87,7 +96,9 @@ class Warehouse:
 
     @cached_property
     def order_review_rollup(self) -> DataFrame:
-        return silver.order_review_rollup(self.brz_order_reviews)
+        # Only scores are needed, so the texts of reviews stay out of the shuffle.
+        digested = getattr(self.clean, "with_digests", self.clean.__getitem__)
+        return silver.order_review_rollup(bronze.brz_order_reviews(digested("raw_order_reviews")))
 
     @cached_property
     def delivery_metrics(self) -> DataFrame:
@@ -124,14 +135,9 @@ class Warehouse:
     def gld_dim_date(self) -> DataFrame:
         return gold.gld_dim_date(self.spark, self.calendar_start, self.calendar_end)
 
-    @property
-    def calendar_days(self) -> int:
-        return gold.calendar_days(self.calendar_start, self.calendar_end)
-
     def fact_with_dates(self, fact: DataFrame | None = None) -> DataFrame:
         """Fact rows joined to the calendar on date_key; rows outside drop out."""
-        return gold.with_calendar(self.gld_fact_orders if fact is None else fact,
-                                  self.gld_dim_date, self.calendar_days)
+        return gold.with_calendar(self.gld_fact_orders if fact is None else fact, self.gld_dim_date)
 
     def orders_with_dates(self) -> DataFrame:
         """Enriched orders joined to the calendar on their purchase date key;
@@ -140,7 +146,7 @@ class Warehouse:
 
         from emporium.functions.calendar import date_key
         keyed = self.slv_orders_enriched.withColumn("date_key", date_key(F.col("order_purchase_timestamp")))
-        return gold.with_calendar(keyed, self.gld_dim_date, self.calendar_days)
+        return gold.with_calendar(keyed, self.gld_dim_date)
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -163,3 +169,20 @@ class LazyCleanTables(dict):
         df = clean_raw(read_raw(self.spark, raw_path(self.raw_dir, table, self.spark), table), table)
         self[table] = df
         return df
+
+    def with_digests(self, table: str) -> DataFrame:
+        """The cleaned table with digests in place of its free text."""
+        raw = read_raw(self.spark, raw_path(self.raw_dir, table, self.spark), table)
+        return clean_table(raw, CLEANING_RULES[table], digests=FREE_TEXT[table])
+
+
+class StoredCleanTables(dict):
+    """Cleaned raw tables read from a store on first access."""
+
+    def __init__(self, store: TableStore):
+        super().__init__()
+        self.store = store
+
+    def __missing__(self, table: str) -> DataFrame:
+        self[table] = df = self.store.read(RAW_LAYER, table)
+        return df

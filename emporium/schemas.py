@@ -115,3 +115,6 @@ RAW_TABLES = tuple(RAW_SCHEMAS)
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced",
                   "processing", "created", "approved")
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
+
+# Columns of long free text, by table.
+FREE_TEXT = {"raw_order_reviews": ("review_comment_title", "review_comment_message")}

@@ -94,21 +94,26 @@ def raw_path(raw_dir: str, table: str, spark: SparkSession | None = None) -> str
 
 class TableStore:
     """Tables stored as Parquet under root/<layer>/<name>, and registered as
-    external tables <layer>.<name> in the session catalog.
+    external tables <dataset>_<layer>.<name> in the session catalog (without a
+    dataset name, as <layer>.<name>).
 
     Writing replaces the previous version of a table as a whole, so a rebuild
     that was stopped part-way and run again leaves the same tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, dataset: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.dataset = dataset
+
+    def database(self, layer: str) -> str:
+        return f"{self.dataset}_{layer}" if self.dataset else layer
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def ensure_layer(self, layer: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table layer.name by `df` and return the stored table."""
@@ -122,8 +127,8 @@ class TableStore:
         return self.read(layer, name)
 
     def register(self, layer: str, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet")
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.database(layer)}`.`{name}`")
+        self.spark.catalog.createTable(f"{self.database(layer)}.{name}", path=self.path(layer, name), source="parquet")
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
