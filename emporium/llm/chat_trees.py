@@ -9,8 +9,8 @@ Template of a formatted message::
 
     <|role|>text<|end|>
 
-Control strings inside roles and texts are escaped: `&`, `<` and `[` become
-`&amp;`, `&lt;` and `&#91;`, so no text can open or close a turn here or in the
+Control strings inside roles and texts are escaped: `&`, `<`, `>` and `[` become
+`&amp;`, `&lt;`, `&gt;` and `&#91;`, so no text can open or close a turn here or in the
 templates that mark turns with `<s>` or `[INST]`, and `unescape` gives the text
 back.
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.scratch import Scratch
 
-ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
+ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "[": "&#91;"}
 TURN, CLOSE, END = "<|", "|>", "<|end|>"
 
 

@@ -87,8 +87,8 @@ class Templates:
 class Block:
     """Windows of some benchmark items, sorted by hash, for each window size."""
 
-    def __init__(self, ids: list, texts: list[str | None]):
-        self.ids, self.templates = ids, Templates(pa.array(texts, pa.string()))
+    def __init__(self, ids: pa.Array, texts: pa.Array):
+        self.ids, self.templates = ids, Templates(texts)
         lengths = np.diff(self.templates.first)
         self.item = np.repeat(np.arange(len(ids)), lengths)
         self.sizes = {}
@@ -145,15 +145,17 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, do
     fields = f"doc {doc_type.simpleString()}, item {item_type.simpleString()}, windows long, changed boolean"
 
     def look_up(number: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()
-        block = spark.sparkContext.broadcast(Block([r.item for r in rows], [r.text for r in rows]))
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).toArrow().combine_chunks()
+        whole = [pa.concat_arrays(rows[c].chunks) if rows[c].num_chunks else pa.array([], rows[c].type)
+                 for c in ("item", "text")]
+        block = spark.sparkContext.broadcast(Block(*whole))
 
         def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches, "text"):
                 if found := list(block.value.find(piece["text"])):
                     text, item, windows, changed = zip(*found)
                     yield pa.record_batch({"doc": piece["doc"].take(pa.array(text)),
-                                           "item": pa.array([block.value.ids[k] for k in item]),
+                                           "item": block.value.ids.take(pa.array(item)),
                                            "windows": pa.array(windows, pa.int64()), "changed": pa.array(changed)})
 
         return docs.select(F.col(doc_key).alias("doc"), "text").transform(map_batches, tasks, fields)

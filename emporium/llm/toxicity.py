@@ -25,6 +25,8 @@ from emporium.llm.tasks import map_batches
 SAMPLE_ROWS = 20_000
 #: Words with a weight: those that say most about the grade.
 VOCABULARY = 2_000
+#: Bytes at the start of a word that make its stem.
+STEM_BYTES = 5
 #: Labelled texts that a word must be in to get a weight.
 MIN_TEXTS = 8
 PENALTY = 1.0
@@ -32,11 +34,13 @@ STEPS = 400
 
 
 def _distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and hashes of the distinct lower-case words of each text."""
+    """Text numbers and hashes of the distinct lower-case words of each text,
+    and of their stems, so that a word tells of others with another ending."""
     data, offsets = flatten(column)
     begins, ends, first = words(data, offsets, NOT_LETTERS)
+    begins, ends = np.tile(begins, 2), np.concatenate([ends, np.minimum(begins + STEM_BYTES, ends)])
     hashes = RangeHashes(LOWER[data]).of(begins, ends)
-    texts = np.repeat(np.arange(len(column)), np.diff(first))
+    texts = np.tile(np.repeat(np.arange(len(column)), np.diff(first)), 2)
     order = np.lexsort((hashes, texts))
     texts, hashes = texts[order], hashes[order]
     new = np.ones(len(texts), bool)
