@@ -105,9 +105,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         map_batches, _anchors, "anchor long, doc long, row long, place int"))
     windows = scratch.store(texts.join(places.hint("merge"), "row").transform(
         map_batches, _windows, "h1 long, h2 int, doc long, row long, place int"), "windows")
+    scratch.drop("places")
     gone = scratch.store(repeated(scratch, windows, "windows").groupBy("row")
                          .agg(F.collect_list("place").alias("places")), "repeats")
-    scratch.drop("windows")
+    scratch.drop("windows", "windows-first")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(row_id().alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left").transform(
         map_batches, _without, f"doc_id {kind}, n_words long, n_removed long, kept binary")

@@ -31,15 +31,18 @@ def shared_places(scratch: Scratch, anchors: DataFrame) -> DataFrame:
     """
     shared = scratch.store(anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                            .where("first < last").select("anchor"), "shared")
-    return scratch.store(anchors.join(shared, "anchor").groupBy("row")
-                         .agg(F.array_sort(F.collect_list("place")).alias("places")), "places")
+    # A hash join spares sorting the anchors, which are many more.
+    places = scratch.store(anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("row")
+                           .agg(F.array_sort(F.collect_list("place")).alias("places")), "places")
+    scratch.drop("shared")
+    return places
 
 
 def repeated(scratch: Scratch, windows: DataFrame, name: str) -> DataFrame:
     """The rows of `windows` whose hashes `h1` and `h2` an earlier document has."""
     first = scratch.store(windows.groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                           .where("first < last").select("h1", "h2", "first"), f"{name}-first")
-    return windows.join(first, ["h1", "h2"]).where("doc > first").drop("first")
+    return windows.join(first.hint("shuffle_hash"), ["h1", "h2"]).where("doc > first").drop("first")
 
 
 def covered(n: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:

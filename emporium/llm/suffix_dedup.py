@@ -144,6 +144,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         map_batches, _anchors, "anchor long, doc long, row long, place int"))
     runs = scratch.store(texts.join(places.hint("merge"), "row").transform(
         map_batches, _whole_runs, "anchor long, h1 long, h2 int, doc long, row long, place int, n int"), "runs")
+    scratch.drop("places")
     whole = scratch.store(repeated(scratch, runs, "runs").select("row", "place", "n"), "whole")
     # Runs without an earlier equal, where other documents have another run
     # around the same anchor.
@@ -152,12 +153,14 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
              .join(whole.select("row", "place"), ["row", "place"], "left_anti")
              .groupBy("row").agg(F.array_sort(F.collect_list("place")).alias("places")))
     open_ = scratch.store(open_, "open")
-    scratch.drop("runs")
+    scratch.drop("runs", "runs-first")
     strings = scratch.store(texts.join(open_.hint("merge"), "row").transform(
         map_batches, _strings, "h1 long, h2 int, doc long, row long, place int, n int"), "strings")
+    scratch.drop("open")
     single = repeated(scratch, strings, "strings").select("row", "place", "n")
     gone = scratch.store(whole.unionByName(single).groupBy("row")
                          .agg(F.collect_list(F.struct("place", "n")).alias("places")), "repeats")
+    scratch.drop("strings", "strings-first", "whole")
     kind = docs.schema["doc_id"].dataType.simpleString()
     none = F.array().cast("array<struct<place int, n int>>")
     return (docs.select(row_id().alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left")
