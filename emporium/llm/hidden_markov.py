@@ -4,8 +4,8 @@ Hidden states emit classes of words; a class, the ending of the word, emits the
 word by its count.  So the tables that training passes around have a fixed
 size, while the counts of words grow with the corpus and stay in a table.
 
-Training repeats Baum-Welch steps over all training texts: each task adds up
-expected counts, and Spark adds up those of the tasks.  Scoring runs the scaled
+Training repeats Baum-Welch steps over the stored classes of all training texts:
+each task adds up expected counts, and Spark adds up those of the tasks.  Scoring runs the scaled
 forward recursion over each whole text, so the score is the exact likelihood.
 """
 
@@ -129,13 +129,14 @@ class HiddenMarkov:
 
 
 def _stretches(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The classes of all tokens in rows of at most STRETCH tokens of a text."""
+    """The classes of all tokens in rows of at most STRETCH tokens of a text;
+    -1 fills the rest of a row."""
     lengths = np.diff(starts)
     rows = -(-lengths // STRETCH)
     row = np.repeat(np.cumsum(rows) - rows, lengths)
     place = np.arange(len(keys)) - np.repeat(starts[:-1], lengths)
-    out = np.full((rows.sum(), STRETCH), -1, np.int64)
-    out[row + place // STRETCH, place % STRETCH] = (keys % np.uint64(CLASSES)).astype(np.int64)
+    out = np.full((rows.sum(), STRETCH), -1, np.int16)
+    out[row + place // STRETCH, place % STRETCH] = keys % np.uint64(CLASSES)
     return out
 
 
@@ -165,23 +166,30 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
     class_tokens[by_class["class"]], class_words[by_class["class"]] = by_class["n"], by_class["words"]
     train_tokens, vocabulary = int(class_tokens.sum()), int(class_words.sum())
 
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text", PIECE_BYTES):
+            yield pa.record_batch({"classes": [_stretches(*_tokens(piece["text"])).tobytes()]})
+
+    stretches = scratch.store(taught.transform(map_batches, classify, "classes binary"), "stretches")
     model = HiddenMarkov.start(class_tokens)
     for _ in range(rounds if train_tokens else 0):
         sent = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             total = 0
-            for piece in pieces(batches, "text", PIECE_BYTES):
-                total = total + sent.value.expected(_stretches(*_tokens(piece["text"])))
+            for stored in (row.as_py() for batch in batches for row in batch["classes"]):
+                total = total + sent.value.expected(np.frombuffer(stored, np.int16).reshape(-1, STRETCH).astype(np.int64))
             if not np.isscalar(total):
                 yield pa.record_batch({"place": np.arange(len(total)), "n": total})
 
-        summed = (taught.transform(map_batches, expect, "place long, n double").groupBy("place")
+        summed = (stretches.transform(map_batches, expect, "place long, n double").groupBy("place")
                   .agg(F.sum("n").alias("n")).toPandas())
         expected = np.zeros(STATES * (1 + STATES + CLASSES))
         expected[summed["place"]] = summed["n"]
         model = HiddenMarkov.from_counts(expected, class_tokens)
 
+    scratch.drop("stretches")
+
     common = counts.where(F.col("n") >= COMMON_SHARE * train_tokens).toPandas()
     words_, n_ = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.float64)
     order = np.argsort(words_)
