@@ -1,7 +1,7 @@
-"""Corpus jobs: one function per operator, taking (spark, corpus_dir).
+"""Corpus jobs: one function per operator.
 
-`corpus_dir` holds the tables documents, benchmark, labels and conversations
-as Parquet.  Each job applies its operator to a whole table and returns its
+`corpus_dir` holds the tables documents and benchmark as Parquet; conversations
+and toxicity grades come as DataFrames.  Each job applies its operator to a whole table and returns its
 decisions, with digests in place of long texts.
 """
 
@@ -66,12 +66,10 @@ def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return language_id.identify(spark, docs, filters, keep=("doc_id", "held_out"))
 
 
-def toxicity_grades(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The severity of each document's toxicity: none, toxic, or toxic and of
-    low quality besides, as learnt from the labels."""
+def toxicity_grades(spark: SparkSession, corpus_dir: str, grades: DataFrame) -> DataFrame:
+    """The severity of each document's toxicity, as learnt from `grades`
+    (doc_id, grade), where grades count up from 0, not toxic."""
     docs = _table(spark, corpus_dir, "documents")
-    grades = _table(spark, corpus_dir, "labels").select(
-        "doc_id", F.expr("CASE WHEN toxic = 0 THEN 0 WHEN quality = 1 THEN 1 ELSE 2 END").alias("grade"))
     return toxicity.grade(spark, docs, toxicity.train(spark, docs, grades))
 
 
@@ -81,16 +79,10 @@ def exact_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-#: A conversation whose texts hold control strings of a chat template.
-CONTROL_STRINGS = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")]
-
-
-def chat_format(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Formats each conversation, and one full of control strings, as a reply
-    tree, and returns digests of the turns and of the learned text as read back
-    from the formatted string."""
-    said = _table(spark, corpus_dir, "conversations").select("conv_id", "turn", "role", "text")
-    said = said.unionByName(spark.createDataFrame(CONTROL_STRINGS, said.schema))
+def chat_format(spark: SparkSession, said: DataFrame) -> DataFrame:
+    """Formats each conversation of `said` (conv_id, turn, role, text) as a
+    reply tree, and returns digests of the turns and of the learned text as read
+    back from the formatted string."""
     # Each turn answers the one before; rows of the same turn go by role and text.
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order)
