@@ -8,15 +8,13 @@ rebuild just the orders that occur in the new files:
 1. changed orders: the distinct cleaned order ids of the new files;
 2. recomputed rows: the fact built from all raw rows (old and new) of the
    changed orders only, each raw table narrowed by a semi-join first;
-3. the stored fact is partitioned by a hash bucket of order_id; only the
-   buckets holding changed orders are read (partition pruning) and rewritten
-   with their unchanged rows plus the recomputed ones, by dynamic partition
-   overwrite, and no other file is touched.  Size the bucket count so a
-   bucket stays a small share of the fact (thousands at very large scale).
+3. the stored fact is partitioned by purchase month; only the months that the
+   changed orders are in, or were in, are rewritten, with their unchanged rows
+   plus the recomputed ones, and no other file is touched.
 
-The rewritten buckets are checkpointed to the shared folder before the
+The rewritten months are checkpointed to the shared folder before the
 overwrite, because they are computed from the files being replaced.  Running
-the same refresh again rewrites the same buckets with the same rows.
+the same refresh again rewrites the same months with the same rows.
 """
 
 from __future__ import annotations
@@ -32,23 +30,30 @@ from emporium.plans.warehouse import Warehouse
 from emporium.session import shared_dir
 from emporium.sources.files import path_exists
 
-BUCKET = "order_bucket"
-DEFAULT_BUCKETS = 64
+MONTH = "purchase_month"
+#: Tasks, and so files, that a month is written by.
+FILES_PER_MONTH = 8
 ORDER_TABLES = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews")
 
 
-def order_bucket(order_id, buckets: int):
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+def with_month(fact: DataFrame) -> DataFrame:
+    """Adds the month of purchase as yyyymm, 0 where the time is unknown."""
+    return fact.withColumn(MONTH, F.coalesce(F.floor(F.col("date_key") / 100), F.lit(0)).cast("int"))
 
 
-def store_fact(fact: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the whole fact, partitioned by order bucket, replacing the table."""
-    (fact.withColumn(BUCKET, order_bucket(F.col("order_id"), buckets))
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+def _write_months(fact: DataFrame, path: str, files_per_month: int, replaced: str) -> None:
+    part = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
+    (fact.repartition(F.col(MONTH), part).write.mode("overwrite").option("partitionOverwriteMode", replaced)
+     .partitionBy(MONTH).parquet(path))
+
+
+def store_fact(fact: DataFrame, path: str, files_per_month: int = FILES_PER_MONTH) -> None:
+    """Write the whole fact, partitioned by purchase month, replacing the table."""
+    _write_months(with_month(fact), path, files_per_month, "static")
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact in its column order, without the bucket column."""
+    """The stored fact in its column order, without the month column."""
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
@@ -66,7 +71,7 @@ def narrowed(raw: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def refresh_fact(spark: SparkSession, fact_path: str, all_raw: dict[str, DataFrame],
-                 new_raw: dict[str, DataFrame], clean, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 new_raw: dict[str, DataFrame], clean, files_per_month: int = FILES_PER_MONTH) -> DataFrame:
     """Merge the orders of `new_raw` into the fact stored at `fact_path`.
 
     `all_raw` holds the four raw order tables over old and new files together,
@@ -77,21 +82,21 @@ def refresh_fact(spark: SparkSession, fact_path: str, all_raw: dict[str, DataFra
     shared_dir(spark)
     if not path_exists(spark, fact_path):
         full = Warehouse(spark, {t: clean(all_raw[t], t) for t in ORDER_TABLES}).gld_fact_orders
-        store_fact(full, fact_path, buckets)
+        store_fact(full, fact_path, files_per_month)
         return read_fact(spark, fact_path)
-    changed = changed_orders(new_raw).persist()
+    changed = changed_orders(new_raw).checkpoint()
     cleaned = {t: clean(narrowed(all_raw[t], changed), t) for t in ORDER_TABLES}
-    recomputed = Warehouse(spark, cleaned).gld_fact_orders.withColumn(
-        BUCKET, order_bucket(F.col("order_id"), buckets))
-    # At most `buckets` small integers, so they may come to the driver; the
-    # filter on the partition column then reads only the touched buckets.
-    touched = [r[0] for r in changed.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET))
-               .distinct().collect()]
+    recomputed = with_month(Warehouse(spark, cleaned).gld_fact_orders).checkpoint()
     stored = spark.read.parquet(fact_path)
-    kept = (stored.where(F.col(BUCKET).isin(touched))
-            .join(changed, "order_id", "left_anti"))
-    rewritten = kept.unionByName(recomputed).checkpoint(eager=True)
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(fact_path))
-    changed.unpersist()
+    # One number for each month, so they may come to the driver; the filter on
+    # the partition column then reads only those months.
+    before = stored.join(changed, "order_id", "left_semi")
+    touched = [r[0] for r in before.select(MONTH).union(recomputed.select(MONTH)).distinct().collect()]
+    kept = stored.where(F.col(MONTH).isin(touched)).join(changed, "order_id", "left_anti")
+    rewritten = kept.unionByName(recomputed).checkpoint()
+    left = {r[0] for r in rewritten.select(MONTH).distinct().collect()}
+    _write_months(rewritten, fact_path, files_per_month, "dynamic")
+    # A dynamic overwrite leaves months alone that have no row any more.
+    for month in set(touched) - left:
+        rewritten.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{fact_path}/{MONTH}={month}")
     return read_fact(spark, fact_path)

@@ -88,24 +88,49 @@ def test_incremental_refresh_matches_full_rebuild(spark, data_dir, scratch):
         _write_slices(spark, raw_path(src, t), dirs, 2)
         old[t], new[t] = read_raw(spark, dirs[0], t), read_raw(spark, dirs[1], t)
     path = os.path.join(scratch, "fact")
-    incremental.store_fact(Warehouse(spark, {t: clean_raw(df, t) for t, df in old.items()}).gld_fact_orders, path,
-                           buckets=8)
+    incremental.store_fact(Warehouse(spark, {t: clean_raw(df, t) for t, df in old.items()}).gld_fact_orders, path)
     before = {r.order_id for r in spark.read.parquet(path).select("order_id").collect()}
     all_raw = {t: old[t].unionByName(new[t]) for t in incremental.ORDER_TABLES}
-    out = incremental.refresh_fact(spark, path, all_raw, new, clean_raw, buckets=8)
+    out = incremental.refresh_fact(spark, path, all_raw, new, clean_raw)
     full = Warehouse.from_raw_files(spark, src).gld_fact_orders
     assert _multiset(out) == _multiset(full)
-    assert before and _multiset(incremental.refresh_fact(spark, path, all_raw, new, clean_raw, buckets=8)) == \
+    assert before and _multiset(incremental.refresh_fact(spark, path, all_raw, new, clean_raw)) == \
         _multiset(full)
 
 
 def test_incremental_refresh_without_stored_fact_builds_it(spark, data_dir, scratch):
     src = os.path.join(data_dir, "sf0.001")
     all_raw = {t: read_raw(spark, raw_path(src, t), t) for t in incremental.ORDER_TABLES}
-    out = incremental.refresh_fact(spark, os.path.join(scratch, "fact"), all_raw, all_raw, clean_raw, buckets=4)
+    out = incremental.refresh_fact(spark, os.path.join(scratch, "fact"), all_raw, all_raw, clean_raw)
     assert _multiset(out) == _multiset(Warehouse.from_raw_files(spark, src).gld_fact_orders)
 
 
+def _files_by_month(path):
+    return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith(incremental.MONTH)}
+
+
+def test_refresh_rewrites_only_the_months_of_changed_orders(spark, data_dir, scratch):
+    src, path = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "fact")
+    raw = {t: read_raw(spark, raw_path(src, t), t) for t in incremental.ORDER_TABLES}
+    incremental.store_fact(Warehouse(spark, {t: clean_raw(df, t) for t, df in raw.items()}).gld_fact_orders, path)
+    months = {r[0]: r[1] for r in spark.read.parquet(path).groupBy(incremental.MONTH).count().collect() if r[0]}
+    smallest = min(months, key=lambda m: (months[m], m))
+    # All orders of the smallest month turn out to be bought in January 2018.
+    moved = F.trim("order_purchase_timestamp").startswith(f"{smallest // 100}-{smallest % 100:02d}")
+    time = F.when(moved, F.lit("2018-01-05 10:00:00")).otherwise(F.col("order_purchase_timestamp"))
+    corrected = raw["raw_orders"].withColumn("order_purchase_timestamp", time)
+    late = {"raw_orders": raw["raw_orders"].where(moved).withColumn("order_purchase_timestamp",
+                                                                    F.lit("2018-01-05 10:00:00"))}
+    files = _files_by_month(path)
+    out = incremental.refresh_fact(spark, path, raw | {"raw_orders": corrected}, late, clean_raw)
+    full = Warehouse(spark, {t: clean_raw(df, t) for t, df in (raw | {"raw_orders": corrected}).items()})
+    assert _multiset(out) == _multiset(full.gld_fact_orders)
+    assert out.where(F.floor(F.col("date_key") / 100) == smallest).count() == 0
+    after = _files_by_month(path)
+    changed = {f"{incremental.MONTH}={m}" for m in (smallest, 201801)}
+    assert {d for d in files if files[d] != after[d]} == changed
+
+
 def test_csv_exports_ingest_like_parquet(spark, data_dir, scratch):
     src = os.path.join(data_dir, "sf0.001")
     manifest = {}
