@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.plans.warehouse import BRONZE_MODELS, GOLD_LAYER, GOLD_MODELS, SILVER_MODELS, Warehouse
+from emporium.session import temporary_folder
 from emporium.sources.files import TableStore
 
 SEED_LAYER = "seed"
@@ -44,40 +44,25 @@ def store_gold(wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> dict
 SHARED_MODELS = ("order_review_rollup", "brz_order_items", "slv_orders_enriched")
 
 
-def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, parallel_jobs: int = 4,
-                    persist_models: tuple[str, ...] = SHARED_MODELS) -> DataFrame:
+def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> DataFrame:
     """Rebuild everything from the raw layer of `wh`.
 
-    The models in `persist_models` (by default the per-order review means, the
-    bronze items and the enriched orders, which feed several gold tables) are
-    persisted, memory then local disk, for the duration of the build, in
-    dependency order so that each cached plan reuses the ones before it.  The
-    one job that counts the nine views fills that cache, and the gold writes,
-    submitted concurrently, read the cached rows.  A lost executor's cached
-    blocks are recomputed from their lineage.  Gold counts come from the
-    stored files' metadata.
+    The models that feed several gold tables are computed once, into a folder
+    of the shared scratch space that is deleted in the end: a lost executor
+    takes none of their rows with it.
     """
     seeded = store.write(wh.category_lookup, SEED_LAYER, "product_category_translation")
     wh.clean["product_category_translation"] = seeded
     wh.__dict__.pop("category_lookup", None)
     views = publish_views(wh)
-    shared = [wh.model(name) for name in persist_models]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = [wh.model(v).agg(F.count(F.lit(1)).alias("n")).select(F.lit(v).alias("model"), "n")
+    with temporary_folder(spark, "rebuild") as folder:
+        staged = wh.staged(SHARED_MODELS, folder)
+        counts = [staged.model(v).agg(F.count(F.lit(1)).alias("n")).select(F.lit(v).alias("model"), "n")
                   for v in views]
         view_counts = dict(_union(counts).collect())
-        stored = store_gold(wh, store, parallel_jobs)
-        rows = []
-        for v in views:
-            layer = "bronze" if v.startswith("brz_") else "silver"
-            rows.append((v, layer, "view", view_counts[v]))
-        for name, df in stored.items():
-            rows.append((name, "gold", "table", df.count()))
-    finally:
-        for df in shared:
-            df.unpersist()
+        stored = store_gold(staged, store, parallel_jobs)
+    rows = [(v, "bronze" if v.startswith("brz_") else "silver", "view", view_counts[v]) for v in views]
+    rows += [(name, "gold", "table", df.count()) for name, df in stored.items()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

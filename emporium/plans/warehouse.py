@@ -52,6 +52,17 @@ class Warehouse:
         vars(wh).update({name: store.read(GOLD_LAYER, name) for name in GOLD_MODELS})
         return wh
 
+    def staged(self, names: tuple[str, ...], folder: str) -> "Warehouse":
+        """A warehouse over the same tables in which the models `names`, in
+        order of dependence, are computed now and read from `folder`, so that
+        the models built on them do not compute them again."""
+        wh = type(self)(self.spark, self.clean, self.calendar_start, self.calendar_end)
+        for name in names:
+            model, path = wh.model(name), f"{folder}/{name}"
+            model.write.parquet(path)
+            vars(wh)[name] = self.spark.read.schema(model.schema).parquet(path)
+        return wh
+
     # bronze
     @cached_property
     def brz_orders(self) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,22 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_shared_folder(spark: SparkSession, job: str) -> str:
+    """The path of a folder in the shared scratch folder that no other run uses."""
+    return f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new shared folder that is deleted in the end."""
+    folder = new_shared_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_root(spark: SparkSession) -> str:
     """Root folder for stored tables: the session's spark.sql.warehouse.dir."""
     return spark.conf.get("spark.sql.warehouse.dir")
