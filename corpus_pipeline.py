@@ -11,31 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import exact_dedup, language_id, near_dedup, packing, templates
-from emporium.llm.scratch import ROW, Scratch, keep_rows, row_id
+from emporium.llm.scratch import ROW, Scratch, keep_rows
 
 
 def known_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without
     letters, or without any n-gram of a known language, go."""
-    rows = docs.withColumn(ROW, row_id())
+    rows = Scratch(spark, "known-language").number(docs)
     found = language_id.identify(spark, rows, language_id.train(spark, docs), keep=(ROW,))
-    return keep_rows(docs, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0)))
+    return keep_rows(rows, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0)))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """One document of each group whose texts are equal but for white space."""
-    return keep_rows(docs, exact_dedup.find_copies(spark, docs).where("kept"))
+    rows = Scratch(spark, "distinct-texts").number(docs)
+    return keep_rows(rows, exact_dedup.find_copies(spark, rows).where("kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return keep_rows(docs, near_dedup.find_near_copies(spark, docs).where("kept"))
+    rows = Scratch(spark, "distinct-contents").number(docs)
+    return keep_rows(rows, near_dedup.find_near_copies(spark, rows).where("kept"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{corpus_dir.rstrip('/')}/benchmark.parquet")
-    rows = docs.withColumn(ROW, row_id())
+    rows = Scratch(spark, "without-benchmark").number(docs)
     found = templates.find_passages(spark, rows, benchmark, doc_key=ROW)
     return rows.join(found.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.flat import WHITE_SPACE, RangeHashes, flatten, pieces, words
 from emporium.llm.repeats import covered, order_of, repeated, shared_places
-from emporium.llm.scratch import Scratch, row_id
+from emporium.llm.scratch import ROW, Scratch
 from emporium.llm.tasks import map_batches
 
 #: Words that make a repeated passage.
@@ -100,7 +100,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     or with NULL ids, never remove each other's words.
     """
     scratch = Scratch(spark, "cover-dedup")
-    texts = docs.select(row_id().alias("row"), order_of("doc_id").alias("doc"), "text")
+    docs = scratch.number(docs, "doc_id", "text")
+    texts = docs.select(F.col(ROW).alias("row"), order_of("doc_id").alias("doc"), "text")
     places = shared_places(scratch, texts.transform(
         map_batches, _anchors, "anchor long, doc long, row long, place int"))
     windows = scratch.store(texts.join(places.hint("merge"), "row").transform(
@@ -110,5 +111,5 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                          .agg(F.collect_list("place").alias("places")), "repeats")
     scratch.drop("windows", "windows-first")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(row_id().alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left").transform(
+    return docs.select(F.col(ROW).alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left").transform(
         map_batches, _without, f"doc_id {kind}, n_words long, n_removed long, kept binary")

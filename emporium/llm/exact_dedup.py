@@ -19,7 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.scratch import ROW, Scratch, row_id
+from emporium.llm.scratch import ROW, Scratch
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 BLOCK_BYTES = 4096
@@ -53,13 +53,13 @@ def _block_names(blocks: DataFrame, scratch: Scratch) -> tuple[DataFrame, Column
 
 def name_texts(spark: SparkSession, docs: DataFrame, text: str = "text",
                block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per row of `docs`: ROW (its row_id()), `level` and `name`.
+    """One row per row of the numbered `docs`: ROW, `level` and `name`.
 
     Texts are equal, white space aside, if and only if both `level` and `name`
     are.  NULL counts as the empty text.
     """
     scratch = Scratch(spark, "exact-dedup")
-    body = docs.select(row_id().alias(ROW), without_white_space(F.col(text)).cast("binary").alias("body"))
+    body = docs.select(ROW, without_white_space(F.col(text)).cast("binary").alias("body"))
     blocks = (body
               .withColumn("size", F.expr(f"int((greatest(octet_length(body), 1) + {block_bytes - 1}) div {block_bytes})"))
               .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
@@ -95,11 +95,12 @@ def find_copies(spark: SparkSession, docs: DataFrame, text: str = "text", doc_id
     (of the text without white space).  Other columns of `docs` are ignored; an
     empty table gives an empty result.
     """
+    scratch = Scratch(spark, "copies")
+    docs = scratch.number(docs, doc_id, text)
     named = name_texts(spark, docs, text, block_bytes)
-    facts = docs.select(row_id().alias(ROW), F.col(doc_id).alias("doc_id"),
+    facts = docs.select(ROW, F.col(doc_id).alias("doc_id"),
                         F.char_length(F.coalesce(F.col(text), F.lit(""))).alias("n_chars"),
                         F.sha2(without_white_space(F.col(text)).cast("binary"), 256).alias("text_sha256"))
-    scratch = Scratch(spark, "copies")
     rows = scratch.store(facts.join(named, ROW), "rows")
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col(ROW)))
     groups = (rows.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size"))

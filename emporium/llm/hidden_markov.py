@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.flat import LOWER, WHITE_SPACE, RangeHashes, flatten, mix, pieces, words
-from emporium.llm.scratch import ROW, Scratch, row_id
+from emporium.llm.scratch import ROW, Scratch
 from emporium.llm.tasks import map_batches
 
 STATES = 8
@@ -151,6 +151,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
     as unlikely as the first one unseen.
     """
     scratch = Scratch(spark, "hidden-markov")
+    docs = scratch.number(docs)
     taught = docs.where(training).select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +197,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
     # A token's chance in its class: its count plus one, where one more word is unseen.
     within = np.log10(class_tokens + class_words + 1)
     known = spark.sparkContext.broadcast((model, words_[order], np.log10(n_ + 1)[order], within))
-    rows = docs.select(row_id().alias(ROW), "text")
+    rows = docs.select(ROW, "text")
 
     def split(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Keys, starts, and for each key whether it is common and where."""

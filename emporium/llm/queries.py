@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.llm import (
     chat_trees, cover_dedup, exact_dedup, hidden_markov, language_id, near_dedup, packing, suffix_dedup,
     templates, toxicity)
-from emporium.llm.scratch import ROW, row_id
+from emporium.llm.scratch import ROW, Scratch
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -28,10 +28,10 @@ def _part(parts: int, held_out: int = 2) -> Column:
 def text_likelihood(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How likely each document is under a hidden Markov model of the corpus,
     learnt from six sevenths of it."""
-    docs = _table(spark, corpus_dir, "documents").select(row_id().alias(ROW), "doc_id", _part(7).alias("held_out"))
-    scores = hidden_markov.score_texts(spark, _table(spark, corpus_dir, "documents").withColumn("held_out", _part(7)),
-                                       "NOT held_out")
-    return docs.join(scores, ROW).drop(ROW)
+    docs = _table(spark, corpus_dir, "documents").select("doc_id", _part(7).alias("held_out"), "text")
+    docs = Scratch(spark, "likelihood").number(docs)
+    scores = hidden_markov.score_texts(spark, docs, "NOT held_out")
+    return docs.drop("text").join(scores, ROW).drop(ROW)
 
 
 def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Intermediate tables in the cluster's shared folder, and row identities."""
+"""Intermediate tables in the cluster's shared folder, and row numbers."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.session import shared_dir
@@ -13,19 +13,9 @@ ROW = "_corpus_row"
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def row_id() -> Column:
-    """A number for each row of a stored table, the same each time it is read.
-
-    Operators join on it instead of a document's own id, so NULL and repeated
-    ids need no special care.  The table must be a stored one: a query whose
-    rows move between partitions from one run to the next has no such number.
-    """
-    return F.monotonically_increasing_id()
-
-
 def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of `docs` whose row_id() is in column ROW of `rows`."""
-    return docs.withColumn(ROW, row_id()).join(rows.select(ROW), ROW, "left_semi").drop(ROW)
+    """The rows of the numbered `docs` whose number is in column ROW of `rows`."""
+    return docs.join(rows.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 class Scratch:
@@ -55,6 +45,20 @@ class Scratch:
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def number(self, docs: DataFrame, *columns: str) -> DataFrame:
+        """`columns` of `docs`, or all, with a number for each row in column ROW.
+
+        Operators join on it instead of a document's own id, so NULL and
+        repeated ids need no special care.  The numbers are stored with the
+        rows: Spark cuts a table into other parts when executors come or go, so
+        numbers made while reading would differ from one read to the next.
+        Rows that have numbers keep them and are not stored again.
+        """
+        if ROW in docs.columns:
+            return docs
+        rows = docs.select(*dict.fromkeys(columns)) if columns else docs
+        return self.store(rows.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
     def drop(self, *names: str) -> None:
         """Delete tables that this object wrote and nothing reads any more."""
         jvm = self.spark.sparkContext._jvm

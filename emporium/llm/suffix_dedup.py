@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.flat import RangeHashes, flatten, pieces
 from emporium.llm.repeats import covered, order_of, repeated, shared_places
-from emporium.llm.scratch import Scratch, row_id
+from emporium.llm.scratch import ROW, Scratch
 from emporium.llm.tasks import map_batches
 
 #: Bytes that make a repeated string, and those that an anchor is chosen by.
@@ -139,7 +139,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     never remove each other's bytes.
     """
     scratch = Scratch(spark, "suffix-dedup")
-    texts = docs.select(row_id().alias("row"), order_of("doc_id").alias("doc"), "text")
+    docs = scratch.number(docs, "doc_id", "text")
+    texts = docs.select(F.col(ROW).alias("row"), order_of("doc_id").alias("doc"), "text")
     places = shared_places(scratch, texts.transform(
         map_batches, _anchors, "anchor long, doc long, row long, place int"))
     runs = scratch.store(texts.join(places.hint("merge"), "row").transform(
@@ -163,6 +164,6 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     scratch.drop("strings", "strings-first", "whole")
     kind = docs.schema["doc_id"].dataType.simpleString()
     none = F.array().cast("array<struct<place int, n int>>")
-    return (docs.select(row_id().alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left")
+    return (docs.select(F.col(ROW).alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left")
             .withColumn("places", F.coalesce("places", none)).transform(
                 map_batches, _without, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))

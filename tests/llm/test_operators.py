@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporium.llm import (
     chat_trees, cover_dedup, exact_dedup, hidden_markov, language_id, near_dedup, packing, suffix_dedup, templates,
     toxicity)
@@ -99,6 +100,20 @@ def test_exact_copies(spark, docs, texts, empty, block_bytes):
     assert exact_dedup.find_copies(spark, empty).count() == 0
 
 
+def test_rows_are_told_apart_when_files_are_read_in_other_parts(spark, docs):
+    steps = (cover_dedup.remove_repeats, suffix_dedup.remove_repeats,
+             lambda spark, docs: corpus_pipeline.distinct_texts(spark, docs, ""))
+    parts = "spark.sql.files.minPartitionNum"
+    for step in steps:
+        want = Counter(map(str, step(spark, docs).collect()))
+        got = step(spark, docs)
+        spark.conf.set(parts, "1")
+        try:
+            assert Counter(map(str, got.collect())) == want
+        finally:
+            spark.conf.unset(parts)
+
+
 def test_near_copies(spark, docs, empty):
     got = near_dedup.find_near_copies(spark, docs).collect()
     classes = {r.doc_id: r.class_id for r in got}
