@@ -3,9 +3,11 @@
 Words are reduced to a template: a number, a unit after a number, and a name
 inside a sentence each become a placeholder.  Windows of the template of each
 benchmark item are looked up by hash in the templates of all documents.  Where
-one is found, the values that fill the same slots must agree: each value of the
-item stands for one value in the document and the other way round, as it does
-when a question was given new parameters.
+one is found, windows in a row form a passage, and the values that fill its slots
+must agree: each value of the item stands for one value in the passage and the
+other way round, as it does when a question was given new parameters.  Each
+passage is checked on its own, so a document may hold a question several times
+with other parameters.
 
 The benchmark is sent to the tasks in blocks of bounded size, so it may be of
 any size; each block takes one pass over the documents, which never move.
@@ -100,7 +102,8 @@ class Block:
                 self.sizes[int(size)] = at[whole][order], hashes[whole][order]
 
     def find(self, column: pa.Array) -> Iterator[tuple[int, int, int, bool]]:
-        """Text number, item number, windows found and whether slots differ."""
+        """Text number, item number, windows found, and whether slots differ in
+        the longest passage."""
         texts = Templates(column)
         text = np.repeat(np.arange(len(column)), np.diff(texts.first))
         found = []
@@ -113,20 +116,26 @@ class Block:
             nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             there = places[np.repeat(low, times) + nth]
             at = np.repeat(at, times)
-            found.append(np.stack([text[at], self.item[there], at, there, np.full(len(at), size)]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((5, 0), int)
-        pairs = pairs[:, np.lexsort(pairs[::-1])]
-        cuts = np.flatnonzero((np.diff(pairs[0]) != 0) | (np.diff(pairs[1]) != 0)) + 1
-        for group in np.split(pairs, cuts, axis=1):
-            if group.shape[1]:
-                ours, theirs = set(), set()
-                slots = set()
-                for at, there, size in group[2:].T:
-                    for k in np.flatnonzero(texts.slot[at:at + size]):
-                        slots.add((int(self.templates.value[there + k]), int(texts.value[at + k])))
-                theirs, ours = {s[0] for s in slots}, {s[1] for s in slots}
-                if len(theirs) == len(ours) == len(slots):
-                    yield int(group[0, 0]), int(group[1, 0]), group.shape[1], any(a != b for a, b in slots)
+            found.append(np.stack([text[at], self.item[there], at - there, at, np.full(len(at), size)]))
+        windows = np.concatenate(found, axis=1) if found else np.zeros((5, 0), int)
+        windows = windows[:, np.lexsort(windows[::-1])]
+        # A passage goes on while windows touch at the same distance to the item.
+        cuts = np.flatnonzero((np.diff(windows[:3]) != 0).any(0) | (np.diff(windows[3]) > windows[4, 1:])) + 1
+        passages: dict[tuple[int, int], list[tuple[int, bool]]] = {}
+        for passage in np.split(windows, cuts, axis=1) if windows.size else ():
+            slots = self._slots(texts, passage)
+            if len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots):
+                same = all(a == b for a, b in slots)
+                passages.setdefault((int(passage[0, 0]), int(passage[1, 0])), []).append((passage.shape[1], same))
+        for (number, item), sizes in passages.items():
+            yield number, item, sum(n for n, _ in sizes), not max(sizes)[1]
+
+    def _slots(self, texts: Templates, passage: np.ndarray) -> set[tuple[int, int]]:
+        """The values that fill the same slots of the item and of the passage."""
+        _, _, distance, at, size = passage
+        places = np.unique(at[:, None] + np.arange(size[0]))
+        places = places[texts.slot[places]]
+        return set(zip(self.templates.value[places - distance[0]].tolist(), texts.value[places].tolist()))
 
 
 def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id",
@@ -134,7 +143,8 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, do
     """Pairs of a row of `docs` and a row of `benchmark` that it holds a passage of.
 
     Returns `doc_key` and `item_key` as they are, `windows` (template windows
-    in common) and `changed` (true where slots hold other values).  Texts of
+    in common) and `changed` (true where slots of the longest passage hold other
+    values).  Texts of
     fewer than SHORTEST words match nothing, nor do NULL texts; an empty
     benchmark gives no pairs.
     """

@@ -205,3 +205,10 @@ def test_passages_with_other_parameters(spark):
     got = {r.doc_id: r.changed for r in templates.find_passages(spark, docs, items).collect()}
     assert got == {1: False, 2: True}
     assert templates.find_passages(spark, docs, items.where("false")).count() == 0
+
+
+def test_a_question_told_twice_with_other_numbers():
+    question = "A train leaves the old town station and somebody buys {} kg of apples for {} dollars before going home."
+    block = templates.Block(pa.array([1]), pa.array([question.format(3, 12)]))
+    told = question.format(3, 12) + " " + question.format(7, 50)
+    assert [(text, item, changed) for text, item, _, changed in block.find(pa.array([told]))] == [(0, 0, False)]
