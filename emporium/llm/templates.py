@@ -9,13 +9,16 @@ other way round, as it does when a question was given new parameters.  Each
 passage is checked on its own, so a document may hold a question several times
 with other parameters.
 
+Windows of the words themselves, in lower case, are looked up as well.  Where
+one is found the item is copied word for word, whatever its template is.
+
 The benchmark is sent to the tasks in blocks of bounded size, so it may be of
 any size; each block takes one pass over the documents, which never move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 from emporium.llm.flat import LOWER, NOT_LETTERS, RangeHashes, flatten, mix, pieces, words
 from emporium.llm.tasks import map_batches
 
-#: Words in a window; items down to SHORTEST words are looked up as a whole.
+#: Words in a window; shorter items are looked up as a whole, and their templates
+#: only from SHORTEST words on.
 WINDOW, SHORTEST = 13, 8
 #: Words of the benchmark that are sent to the tasks at once.
 BLOCK_WORDS = 1_000_000
@@ -76,30 +80,35 @@ class Templates:
         self.slot = number | unit | name
         self.sign = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, self.value)))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First words and hashes of the windows that are not mostly slots."""
-        n = max(0, len(self.sign) - size + 1)
-        at = np.arange(n)
+    def windows(self, sizes: Iterable[tuple[int, bool]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size, first words and hashes of the windows: of all as they
+        are worded, or of the templates that are not mostly slots."""
+        hashes = {True: RangeHashes(self.value, 4), False: RangeHashes(self.sign, 3)}
         ends = np.repeat(self.first[1:], np.diff(self.first))
         slots = np.concatenate([[0], np.cumsum(self.slot)])
-        at = at[(at + size <= ends[:n]) & (2 * (slots[size:] - slots[:-size])[:n] < size)] if n else at
-        return at, RangeHashes(self.sign, 3).of(at, at + size)
+        for size, worded in sizes:
+            at = np.arange(max(0, len(self.sign) - size + 1))
+            at = at[at + size <= ends[:len(at)]]
+            if not worded:
+                at = at[2 * (slots[at + size] - slots[at]) < size]
+            yield at, hashes[worded].of(at, at + size)
 
 
 class Block:
-    """Windows of some benchmark items, sorted by hash, for each window size."""
+    """Windows of some benchmark items, sorted by hash, for each window size and
+    for words (True) and templates (False)."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array):
         self.ids, self.templates = ids, Templates(texts)
         lengths = np.diff(self.templates.first)
         self.item = np.repeat(np.arange(len(ids)), lengths)
         self.sizes = {}
-        for size in np.unique(np.clip(lengths, 0, WINDOW)):
-            if size >= SHORTEST:
-                at, hashes = self.templates.windows(int(size))
-                whole = np.clip(lengths, 0, WINDOW)[self.item[at]] == size
-                order = np.argsort(hashes[whole], kind="stable")
-                self.sizes[int(size)] = at[whole][order], hashes[whole][order]
+        sizes = [(int(size), worded) for size in np.unique(np.clip(lengths, 0, WINDOW)) if size
+                 for worded in (True, False) if worded or size >= SHORTEST]
+        for (size, worded), (at, hashes) in zip(sizes, self.templates.windows(sizes)):
+            whole = np.clip(lengths, 0, WINDOW)[self.item[at]] == size
+            order = np.argsort(hashes[whole], kind="stable")
+            self.sizes[size, worded] = at[whole][order], hashes[whole][order]
 
     def find(self, column: pa.Array) -> Iterator[tuple[int, int, int, bool]]:
         """Text number, item number, windows found, and whether slots differ in
@@ -107,8 +116,7 @@ class Block:
         texts = Templates(column)
         text = np.repeat(np.arange(len(column)), np.diff(texts.first))
         found = []
-        for size, (places, hashes) in self.sizes.items():
-            at, own = texts.windows(size)
+        for ((size, worded), (places, hashes)), (at, own) in zip(self.sizes.items(), texts.windows(self.sizes)):
             low = np.searchsorted(hashes, own)
             hit = hashes[np.minimum(low, len(hashes) - 1)] == own if len(hashes) else np.zeros(len(own), bool)
             at, low, own = at[hit], low[hit], own[hit]
@@ -116,23 +124,28 @@ class Block:
             nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             there = places[np.repeat(low, times) + nth]
             at = np.repeat(at, times)
-            found.append(np.stack([text[at], self.item[there], at - there, at, np.full(len(at), size)]))
-        windows = np.concatenate(found, axis=1) if found else np.zeros((5, 0), int)
+            found.append(np.stack([text[at], self.item[there], at - there, at, np.full(len(at), size),
+                                   np.full(len(at), not worded)]))
+        windows = np.concatenate(found, axis=1) if found else np.zeros((6, 0), int)
         windows = windows[:, np.lexsort(windows[::-1])]
+        # Of a window found both ways the one as worded, which comes first, stays.
+        windows = windows[:, np.concatenate([[True], (np.diff(windows[:4]) != 0).any(0)])[:windows.shape[1]]]
         # A passage goes on while windows touch at the same distance to the item.
         cuts = np.flatnonzero((np.diff(windows[:3]) != 0).any(0) | (np.diff(windows[3]) > windows[4, 1:])) + 1
         passages: dict[tuple[int, int], list[tuple[int, bool]]] = {}
         for passage in np.split(windows, cuts, axis=1) if windows.size else ():
-            slots = self._slots(texts, passage)
-            if len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots):
-                same = all(a == b for a, b in slots)
-                passages.setdefault((int(passage[0, 0]), int(passage[1, 0])), []).append((passage.shape[1], same))
+            slots = self._slots(texts, passage) if passage[5].any() else set()
+            n, same = passage.shape[1], all(a == b for a, b in slots)
+            if not len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots):
+                n, same = int((passage[5] == 0).sum()), True  # what is copied word for word
+            if n:
+                passages.setdefault((int(passage[0, 0]), int(passage[1, 0])), []).append((n, same))
         for (number, item), sizes in passages.items():
             yield number, item, sum(n for n, _ in sizes), not max(sizes)[1]
 
     def _slots(self, texts: Templates, passage: np.ndarray) -> set[tuple[int, int]]:
         """The values that fill the same slots of the item and of the passage."""
-        _, _, distance, at, size = passage
+        _, _, distance, at, size, _ = passage
         places = np.unique(at[:, None] + np.arange(size[0]))
         places = places[texts.slot[places]]
         return set(zip(self.templates.value[places - distance[0]].tolist(), texts.value[places].tolist()))
@@ -142,10 +155,10 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, do
                   item_key: str = "item_id") -> DataFrame:
     """Pairs of a row of `docs` and a row of `benchmark` that it holds a passage of.
 
-    Returns `doc_key` and `item_key` as they are, `windows` (template windows
+    Returns `doc_key` and `item_key` as they are, `windows` (windows
     in common) and `changed` (true where slots of the longest passage hold other
-    values).  Texts of
-    fewer than SHORTEST words match nothing, nor do NULL texts; an empty
+    values).  Texts
+    without words match nothing, nor do NULL texts; an empty
     benchmark gives no pairs.
     """
     items = benchmark.select(F.col(item_key).alias("item"), "text")

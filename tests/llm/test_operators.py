@@ -212,3 +212,11 @@ def test_a_question_told_twice_with_other_numbers():
     block = templates.Block(pa.array([1]), pa.array([question.format(3, 12)]))
     told = question.format(3, 12) + " " + question.format(7, 50)
     assert [(text, item, changed) for text, item, _, changed in block.find(pa.array([told]))] == [(0, 0, False)]
+
+
+def test_questions_copied_word_for_word():
+    items = ["12 + 7 + 30 + 4 + 18 + 25 + 9 + 11 = ?", "What is 7 times 8?",
+             "On the way home Anna met Maria and Peter at the old mill near the river in Dresden."]
+    block = templates.Block(pa.array(range(3)), pa.array(items))
+    told = [f"so they asked: {item.lower()} and more" for item in items] + ["nothing of it", None]
+    assert [found[:2] for found in block.find(pa.array(told))] == [(0, 0), (1, 1), (2, 2)]
