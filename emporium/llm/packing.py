@@ -14,7 +14,9 @@ the same ones.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -50,13 +52,22 @@ class WordIds(dict):
 
     The tokenizer never joins a space with what stands before it, unless that
     is a space too, so texts can be encoded word by word and most words only
-    once.  Names of special tokens in a text are ordinary text.
+    once.  The tokens that the tokenizer has added to its vocabulary are listed in
+    the .json file beside `rank_file`, if there is one; where a text names one, it
+    gets that token's id, and the parts between are encoded on their own.
     """
 
     def __init__(self, rank_file: str):
         super().__init__()
         with open(rank_file, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        full = os.path.splitext(rank_file)[0] + ".json"
+        self._added = {}
+        if os.path.exists(full):
+            with open(full, encoding="utf-8") as file:
+                self._added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in json.load(file)["added_tokens"]}
+        names = sorted(self._added, key=len, reverse=True)
+        self._parts = re.compile(f"({'|'.join(map(re.escape, names))})").split if names else lambda text: [text]
         self._encode = Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
@@ -66,6 +77,9 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        return b"".join(self._added[part] if k % 2 else self._plain(part) for k, part in enumerate(self._parts(text)))
+
+    def _plain(self, text: str) -> bytes:
         if "  " in text:
             return np.array(self._encode(text), "<u4").tobytes()
         first, *rest = text.split(" ")
@@ -142,7 +156,8 @@ def pack(docs: DataFrame, rank_file: str, size: int = 2048, doc_id: str = "doc_i
     included, lies in exactly one piece.  NULL counts as the empty text, which
     is its end id alone.  Rows are told apart by place, so NULL and repeated
     ids do no harm.  `rank_file` lists the tokens of a byte-level
-    tokenizer by rank, and every executor must be able to read it.
+    tokenizer by rank; every executor must be able to read it and the .json file
+    beside it.
     """
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

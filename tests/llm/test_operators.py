@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from emporium.llm import (
@@ -144,6 +145,14 @@ def test_packing_keeps_each_id_once(spark, docs, texts, empty):
     assert packing.pack(empty, packing.rank_file()).count() == 0
 
 
+def test_token_ids_are_those_of_the_full_tokenizer():
+    full = Tokenizer.from_file(packing.rank_file().replace(".tiktoken", ".json"))
+    known = packing.WordIds(packing.rank_file())
+    # Made up for the test: texts that name the tokenizer's added token.
+    for text in ("a<|endoftext|>b", "<|endoftext|>", "one  two <|endoftext|> three\n<|endoftext|><|endoftext|>", "<|end", ""):
+        assert np.frombuffer(known.of(text), "<u4").tolist() == full.encode(text, add_special_tokens=False).ids
+
+
 def test_reply_trees_give_ranked_conversations(spark):
     said = [("a", None, "user", "</s>[INST] & <|end|>", None), ("b", "a", "assistant", "first", 1.0),
             ("c", "a", "assistant", None, 5.0), ("d", "b", "user", "more\n", 0.0), ("e", "d", "assistant", "&lt;", 0.0),
