@@ -123,6 +123,13 @@ def test_near_copies(spark, docs, empty):
     assert near_dedup.find_near_copies(spark, empty).count() == 0
 
 
+def test_near_copies_of_a_text_that_repeats_a_passage(spark):
+    words = [f"w{k}" for k in range(204)]
+    told = [(1, " ".join(words)), (2, " ".join(words + 50 * words[:24])), (3, " ".join(words[:100]))]
+    got = near_dedup.find_near_copies(spark, spark.createDataFrame(told, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {1: 1, 2: 1, 3: 3}
+
+
 def test_signatures_estimate_weighted_similarity():
     shared, own = " ".join(f"w{k}" for k in range(300)), " ".join(f"v{k}" for k in range(60))
     text, hashes, counts, _ = near_dedup.shingles(pa.array([shared, shared + " " + own]))
