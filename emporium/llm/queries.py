@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    chat_trees, cover_dedup, exact_dedup, hidden_markov, language_id, near_dedup, packing, suffix_dedup,
-    templates, toxicity)
+    chat_trees, cover_dedup, exact_dedup, hidden_markov, language_id, near_dedup, packing,
+    periodic_runs, spelling, suffix_dedup, templates, toxicity, vantage_trees)
 from emporium.llm.scratch import ROW, Scratch
 
 
@@ -108,3 +108,30 @@ def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
     pieces = packing.pack(_table(spark, corpus_dir, "documents"), packing.rank_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product.
+
+    Branches of a tree are skipped a little earlier than an exact search would.
+    """
+    vectors = _table(spark, corpus_dir, "embeddings")
+    return vantage_trees.nearest(spark, vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20, relax=1.5)
+
+
+def periodic_words(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The runs of words in each of `docs` (doc_id, text) that repeat with a
+    period: their number, the longest, and digests of all runs and of the text
+    without what they repeat."""
+    found = periodic_runs.find_runs(spark, docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("less"), r.start, r.period)))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"),
+        "longest.period", F.floor(-F.col("longest.less") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"))
+
+
+def spelling_variants(spark: SparkSession, words: DataFrame) -> DataFrame:
+    """The usual spelling of each `word` that is said often enough."""
+    return spelling.group_variants(spark, words)
