@@ -18,13 +18,14 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import analyses, approximate, dashboards, measures, quality_suite
+from emporium.plans import analyses, approximate, baskets, cohorts, dashboards, lanes, measures, quality_suite, reconciliation
 from emporium.plans.build import build_warehouse as _build_warehouse
 from emporium.plans.build import GOLD_LAYER
 from emporium.plans.warehouse import Warehouse
-from emporium.operators import quality
+from emporium.operators import quality, rejects
 from emporium.session import table_root
-from emporium.sources.files import TableStore, raw_path
+from emporium.schemas import CLEANING_RULES
+from emporium.sources.files import TableStore, raw_path, read_raw
 from emporium.sources.ingest import basename, default_manifest
 from emporium.sources.ingest import ingest_raw_layer as _ingest
 from emporium.sources.seed import load_category_lookup as _load_lookup
@@ -396,6 +397,34 @@ def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.payment_mix_by_month(warehouse(spark, raw_dir).orders_with_dates())
 
 
+def products_bought_together(spark: SparkSession, raw_dir: str, min_orders: int = 2) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return baskets.products_bought_together(wh.brz_order_items, wh.brz_orders, min_orders)
+
+
+def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return cohorts.customer_cohorts(wh.brz_customers, wh.brz_orders)
+
+
+def shipping_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return lanes.shipping_lanes(wh.brz_order_items, wh.brz_orders, wh.brz_sellers, wh.brz_customers,
+                                wh.clean["raw_geolocation"])
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return reconciliation.payment_reconciliation(wh.order_item_rollup, wh.order_payment_rollup, wh.brz_orders)
+
+
+def rejected_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw values that cleaning turns into NULL because they do not parse."""
+    parsed = [t for t, rule in CLEANING_RULES.items() if rule.timestamps or rule.numbers or rule.whole_numbers]
+    return rejects.rejected_values(
+        {t: read_raw(spark, raw_path(raw_dir, t, spark), t, with_file_order=False) for t in parsed})
+
+
 # single measures -----------------------------------------------------------
 
 def _measure(spark, raw_dir, name):

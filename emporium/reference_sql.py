@@ -37,8 +37,8 @@ def _strip_comments(sql: str) -> str:
 
 def sql_file(name: str, folder: str | None = None) -> str:
     """The SQL text of model or query `name` (comment lines removed)."""
-    folder = folder or _FOLDER.get(name, "plans")
-    return _strip_comments((_HERE / folder / f"{name}.sql").read_text())
+    path = _HERE / (folder or _FOLDER.get(name, "plans")) / f"{name}.sql"
+    return _strip_comments((path if path.exists() else _HERE / "operators" / path.name).read_text())
 
 
 def available() -> list[str]:
