@@ -2,13 +2,15 @@
 
 With --stored the job reads the tables that earlier jobs stored for that folder.
 With --gate the exit status is 1 when a row of the result has the status "fail",
-so that a scheduler can stop a bad build.
+so that a scheduler can stop a bad build.  It is also 1 when release_warehouse
+holds back a table.
 
     python -m emporium --list
     python -m emporium category_revenue /data/raw --show 20
     python -m emporium build_warehouse /data/raw
     python -m emporium top_sellers /data/raw --stored
     python -m emporium quality_report /data/raw --gate
+    python -m emporium release_warehouse /data/raw
     python -m emporium measures_by_month /data/raw --out /data/reports/measures_by_month.parquet
 """
 
@@ -34,8 +36,9 @@ def available_jobs() -> dict:
 
 
 def exit_status(report) -> int:
-    """1 if a row of a check report has the status "fail", else 0."""
-    return int(not report.where("status = 'fail'").isEmpty())
+    """1 if a check failed or a table was held back, else 0."""
+    failed = "NOT released" if "released" in report.columns else "status = 'fail'"
+    return int(not report.where(failed).isEmpty())
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -66,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
+    if args.stored and args.job in jobs.RAW_JOBS:
+        parser.error(f"{args.job} starts from raw exports, not from stored tables")
     result = found[args.job](spark, jobs.stored_warehouse(spark, args.raw_dir) if args.stored else args.raw_dir)
     if args.gate and "status" not in result.columns:
         parser.error(f"{args.job} reports no checks")
@@ -76,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         (writer.option("header", True).csv(args.out) if args.out.endswith(".csv") else writer.parquet(args.out))
     else:
         result.show(args.show, truncate=False)
-    status = exit_status(result) if args.gate else 0
+    status = exit_status(result) if args.gate or "released" in result.columns else 0
     spark.stop()
     return status
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.plans import analyses, approximate, baskets, cohorts, dashboards, lanes, measures, quality_suite, reconciliation
 from emporium.plans.build import build_warehouse as _build_warehouse
 from emporium.plans.build import GOLD_LAYER
+from emporium.plans.release import release_warehouse as _release
 from emporium.plans.warehouse import Warehouse
 from emporium.operators import quality, rejects
 from emporium.session import table_root
@@ -31,6 +32,11 @@ from emporium.sources.ingest import ingest_raw_layer as _ingest
 from emporium.sources.seed import load_category_lookup as _load_lookup
 
 
+#: Jobs that need raw exports: they store tables, or look at what cleaning changes.
+RAW_JOBS = ("ingest_raw_layer", "build_warehouse", "release_warehouse", "rejected_values", "load_category_lookup",
+                "gld_fact_orders", "gld_dim_customers", "gld_dim_products", "gld_dim_sellers", "gld_dim_date")
+
+
 def warehouse(spark: SparkSession, raw_dir: str | Warehouse) -> Warehouse:
     """The models over a folder of raw exports, or those given."""
     return raw_dir if isinstance(raw_dir, Warehouse) else Warehouse.from_raw_files(spark, raw_dir)
@@ -186,6 +192,11 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _build_warehouse(spark, warehouse(spark, raw_dir), table_store(spark, raw_dir))
 
 
+def release_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build and check the gold tables, and publish those that pass."""
+    return _release(warehouse(spark, raw_dir), table_store(spark, raw_dir))
+
+
 # business questions ----------------------------------------------------------
 
 def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:

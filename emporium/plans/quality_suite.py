@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators import quality as q
-from emporium.plans.warehouse import Warehouse
+from emporium.plans.warehouse import GOLD_MODELS, Warehouse
 from emporium.schemas import ORDER_STATUSES, PAYMENT_TYPES
+from emporium.session import temporary_folder
+
+# Models that several others are built from, in order of dependence.
+SHARED_MODELS = ("order_review_rollup", "slv_orders_enriched")
 
 # (reported model name, warehouse model, key column): the fifteen uniqueness checks.
 UNIQUE_KEYS = (
@@ -84,28 +88,40 @@ def relationship_violations(wh: Warehouse) -> DataFrame:
     return q._union([q.check_relationship(fact, col, wh.model(dim), key) for col, dim, key in RELATIONSHIPS])
 
 
-def quality_report(wh: Warehouse) -> DataFrame:
-    """One row per check (51): check_type, model, column_name, failures, status."""
-    def row(check_type, model, column, failures_df):
-        return failures_df.select(F.lit(check_type).alias("check_type"), F.lit(model).alias("model"),
-                                  F.lit(column).cast("string").alias("column_name"),
-                                  F.col("failures").cast("long").alias("failures"))
+def check_results(wh: Warehouse) -> DataFrame:
+    """One row per check (51): check_type, model, column_name, failures, status.
+    Models are read several times, so they should be stored."""
+    keys = {label: (m, col) for label, m, col in UNIQUE_KEYS}
+    conditions: dict[str, dict] = {label: {} for label in keys}
+    for m, col in EXTRA_NOT_NULL:
+        conditions.setdefault(m, {})["not_null", col] = F.col(col).isNull()
+    conditions["gld_fact_orders"] |= {
+        ("non_negative_amounts", None): q.negative_amount(), ("review_range", None): q.review_out_of_range(),
+        ("delivery_days", None): q.delivered_before_purchase()}
+    parts = [q.failure_counts(_model(wh, m), m, keys.get(m, (m, None))[1], checks) for m, checks in conditions.items()]
+
+    def distinct_values(check_type, model, column, violations):
+        return violations.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(check_type).alias("check_type"), F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failures")
 
-    parts = []
-    for label, m, col in UNIQUE_KEYS:
-        v = q.check_unique(_model(wh, m), col, label)
-        parts.append(row("unique", label, col, v.agg(F.count(F.lit(1)).alias("failures"))))
-    parts.append(not_null_counts(wh).select(F.lit("not_null").alias("check_type"), "model", "column_name",
-                                            F.col("null_rows").alias("failures")))
     for m, col, vals in ACCEPTED_VALUES:
-        v = q.check_accepted_values(wh.model(m), col, vals, m)
-        parts.append(row("accepted_values", m, col, v.agg(F.count(F.lit(1)).alias("failures"))))
+        parts.append(distinct_values("accepted_values", m, col, q.check_accepted_values(wh.model(m), col, vals, m)))
     fact = wh.gld_fact_orders
     for col, dim, key in RELATIONSHIPS:
-        v = q.check_relationship(fact, col, wh.model(dim), key)
-        parts.append(row("relationships", "gld_fact_orders", col, v.agg(F.count(F.lit(1)).alias("failures"))))
-    for name, check in (("non_negative_amounts", q.check_non_negative_amounts),
-                        ("review_range", q.check_review_range), ("delivery_days", q.check_delivery_days)):
-        parts.append(row(name, "gld_fact_orders", None, check(fact).agg(F.count(F.lit(1)).alias("failures"))))
-    report = reduce(lambda a, b: a.unionByName(b), parts)
+        parts.append(distinct_values("relationships", "gld_fact_orders", col,
+                                     q.check_relationship(fact, col, wh.model(dim), key)))
+    report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def quality_report(wh: Warehouse) -> DataFrame:
+    """The results of the whole suite.
+
+    The checked tables and models are computed once, into a folder of the shared
+    scratch space that is deleted in the end, so each raw table is scanned once.
+    The report is one row per check, so it may pass through the driver.
+    """
+    with temporary_folder(wh.spark, "quality") as folder:
+        models = wh.read_once(folder).staged((*SHARED_MODELS, *GOLD_MODELS), folder)
+        report = check_results(models)
+        return wh.spark.createDataFrame(report.collect(), report.schema)

@@ -9,6 +9,7 @@ shared exchanges inside one query).  Nothing is computed until an action.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,35 @@ BRONZE_MODELS = ("brz_orders", "brz_customers", "brz_products", "brz_sellers",
 SILVER_MODELS = ("slv_orders_enriched", "slv_products_translated")
 GOLD_MODELS = ("gld_fact_orders", "gld_dim_customers", "gld_dim_products", "gld_dim_sellers", "gld_dim_date")
 RAW_LAYER, GOLD_LAYER = "raw", "gold"
+LOOKUP = "product_category_translation"
+#: Raw tables that models with checks are built from.
+CHECKED_TABLES = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews", "raw_customers",
+                  "raw_products", "raw_sellers")
+
+#: What each model is built from, directly.  The fact also refers to rows of the
+#: four dimensions.
+INPUTS = {
+    "brz_orders": ("raw_orders",), "brz_customers": ("raw_customers",), "brz_products": ("raw_products",),
+    "brz_sellers": ("raw_sellers",), "brz_order_items": ("raw_order_items",),
+    "brz_order_payments": ("raw_order_payments",), "brz_order_reviews": ("raw_order_reviews",),
+    "slv_orders_enriched": ("brz_orders", "brz_order_items", "brz_order_payments", "brz_order_reviews"),
+    "slv_products_translated": ("brz_products", "product_category_translation"),
+    "gld_fact_orders": ("brz_order_items", "slv_orders_enriched", "gld_dim_customers", "gld_dim_products",
+                        "gld_dim_sellers", "gld_dim_date"),
+    "gld_dim_customers": ("brz_customers", "slv_orders_enriched"),
+    "gld_dim_products": ("slv_products_translated", "brz_order_items"),
+    "gld_dim_sellers": ("brz_sellers", "brz_order_items", "brz_order_reviews"),
+}
+
+
+def lineage(model: str) -> set[str]:
+    """`model` and all that it is built from, directly or through others."""
+    return {model}.union(*map(lineage, INPUTS.get(model, ())))
+
+
+def _rewritten(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Warehouse:
@@ -38,6 +68,8 @@ class Warehouse:
         self.clean = clean
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
+        #: Models that are read from storage, not computed.
+        self.stored: tuple[str, ...] = ()
 
     @classmethod
     def from_raw_files(cls, spark: SparkSession, raw_dir: str, **kw) -> "Warehouse":
@@ -50,6 +82,7 @@ class Warehouse:
         from the stored raw layer."""
         wh = cls(store.spark, StoredCleanTables(store), **kw)
         vars(wh).update({name: store.read(GOLD_LAYER, name) for name in GOLD_MODELS})
+        wh.stored = GOLD_MODELS
         return wh
 
     def staged(self, names: tuple[str, ...], folder: str) -> "Warehouse":
@@ -57,10 +90,25 @@ class Warehouse:
         order of dependence, are computed now and read from `folder`, so that
         the models built on them do not compute them again."""
         wh = type(self)(self.spark, self.clean, self.calendar_start, self.calendar_end)
+        vars(wh).update({name: self.model(name) for name in self.stored})
+        wh.stored = (*self.stored, *(name for name in names if name not in self.stored))
         for name in names:
-            model, path = wh.model(name), f"{folder}/{name}"
-            model.write.parquet(path)
-            vars(wh)[name] = self.spark.read.schema(model.schema).parquet(path)
+            if name not in self.stored:
+                vars(wh)[name] = _rewritten(wh.model(name), f"{folder}/{name}")
+        return wh
+
+    def read_once(self, folder: str, parallel_jobs: int = 4) -> "Warehouse":
+        """A warehouse over the same tables in which the cleaned tables of the
+        checked models are computed now, each in one pass over its raw table,
+        and read from `folder`.  Long review texts are replaced by digests."""
+        digested = getattr(self.clean, "with_digests", self.clean.__getitem__)
+        frames = {t: digested(t) if t in FREE_TEXT else self.clean[t] for t in CHECKED_TABLES}
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            tables = pool.map(lambda t: _rewritten(frames[t], f"{folder}/{t}"), CHECKED_TABLES)
+            clean = dict(zip(CHECKED_TABLES, tables))
+        wh = type(self)(self.spark, clean | {LOOKUP: self.clean[LOOKUP]}, self.calendar_start, self.calendar_end)
+        vars(wh).update({name: self.model(name) for name in self.stored})
+        wh.stored = self.stored
         return wh
 
     # bronze

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,13 +93,20 @@ def raw_path(raw_dir: str, table: str, spark: SparkSession | None = None) -> str
     return f"{base}/{table}.parquet"
 
 
+#: Names the folder of a table's published version.
+POINTER = "_current"
+
+
 class TableStore:
     """Tables stored as Parquet under root/<layer>/<name>, and registered as
     external tables <dataset>_<layer>.<name> in the session catalog (without a
     dataset name, as <layer>.<name>).
 
-    Writing replaces the previous version of a table as a whole, so a rebuild
-    that was stopped part-way and run again leaves the same tables.
+    Each write makes a new version in a folder of its own.  Publishing it
+    replaces one small file that names the version, in one step: readers see the
+    old version or the new one, never a part or none, and a run that is stopped
+    before leaves the table as it was.  Older versions stay for those who still
+    read them; `older_versions` lists them for a clean-up.
     """
 
     def __init__(self, spark: SparkSession, root: str, dataset: str = ""):
@@ -115,20 +123,66 @@ class TableStore:
     def ensure_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
-    def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace table layer.name by `df` and return the stored table."""
-        self.ensure_layer(layer)
-        path = self.path(layer, name)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        self.register(layer, name)
+        self.publish(layer, name, self.stage(df, layer, name))
         return self.read(layer, name)
 
-    def register(self, layer: str, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS `{self.database(layer)}`.`{name}`")
-        self.spark.catalog.createTable(f"{self.database(layer)}.{name}", path=self.path(layer, name), source="parquet")
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+    def stage(self, df: DataFrame, layer: str, name: str) -> str:
+        """Store `df` as a version that no reader sees yet, and return its name."""
+        version = f"version-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(layer, name)}/{version}")
+        return version
+
+    def publish(self, layer: str, name: str, version: str) -> None:
+        """Make a stored version the one that readers see."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        fs_classes = jvm.org.apache.hadoop.fs
+        pointer = fs_classes.Path(f"{self.path(layer, name)}/{POINTER}")
+        new = pointer.suffix(f"-{version}")
+        out = pointer.getFileSystem(conf).create(new, True)
+        out.write(version.encode())
+        out.close()
+        # Unlike FileSystem.rename, this replaces an existing file in one step.
+        options = self.spark.sparkContext._gateway.new_array(getattr(fs_classes, "Options$Rename"), 1)
+        options[0] = getattr(fs_classes, "Options$Rename").OVERWRITE
+        fs_classes.FileContext.getFileContext(pointer.getFileSystem(conf).getUri(), conf).rename(new, pointer, options)
+        self._register(layer, name, version)
+
+    def _register(self, layer: str, name: str, version: str) -> None:
+        self.ensure_layer(layer)
+        table, path = f"`{self.database(layer)}`.`{name}`", f"{self.path(layer, name)}/{version}"
+        if self.spark.catalog.tableExists(table):
+            if self.spark.table(table).schema == self.spark.read.parquet(path).schema:
+                location = path.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=path, source="parquet")
+
+    def published(self, layer: str, name: str) -> str | None:
+        """The name of the version that readers see, if there is one."""
+        pointer = f"{self.path(layer, name)}/{POINTER}"
+        if not path_exists(self.spark, pointer):
+            return None
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(pointer)
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def older_versions(self, layer: str, name: str) -> list[str]:
+        """Folders of versions that readers no longer see, or do not see yet."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        found = [f.getPath() for f in path.getFileSystem(conf).listStatus(path) if f.isDirectory()]
+        return sorted(f.toString() for f in found if f.getName() != self.published(layer, name))
+
+    def read(self, layer: str, name: str, version: str | None = None) -> DataFrame:
+        """The published version of a table, or a given one."""
+        version = version or self.published(layer, name)
+        if version is None:
+            raise FileNotFoundError(f"no table {layer}.{name} is stored in {self.root}")
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{version}")
