@@ -12,17 +12,19 @@ raw_dir, as <layer>/<table>.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import analyses, approximate, baskets, cohorts, dashboards, lanes, measures, quality_suite, reconciliation
+from emporium.plans import analyses, approximate, baskets, cohorts, dashboards, extract, lanes, measures, quality_suite, reconciliation, risk
 from emporium.plans.build import build_warehouse as _build_warehouse
 from emporium.plans.build import GOLD_LAYER
 from emporium.plans.release import release_warehouse as _release
 from emporium.plans.warehouse import Warehouse
+from emporium.functions.report import answer_rows
 from emporium.operators import quality, rejects
 from emporium.session import table_root
 from emporium.schemas import CLEANING_RULES
@@ -241,6 +243,16 @@ def delivery_satisfaction_by_state(spark: SparkSession, raw_dir: str) -> DataFra
     return analyses.delivery_satisfaction_by_state(wh.gld_fact_orders, wh.gld_dim_customers)
 
 
+def answer_business_questions(spark: SparkSession, raw_dir: str | Warehouse) -> DataFrame:
+    """Store the gold tables, then answer the six questions from them alone.
+    Given a stored warehouse, answer from its tables and read no raw export."""
+    if not isinstance(raw_dir, Warehouse):
+        build_warehouse(spark, raw_dir)
+        raw_dir = stored_warehouse(spark, raw_dir)
+    questions = (category_revenue, monthly_sales, segment_value, delivery_vs_review, top_sellers, monthly_on_time_rate)
+    return answer_rows(spark, {question.__name__: question(spark, raw_dir) for question in questions})
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.approx_distinct_customers_by_month(warehouse(spark, raw_dir).fact_with_dates())
 
@@ -278,6 +290,12 @@ def sliced_measures(spark: SparkSession, raw_dir: str, filters: dict | None = No
     return measures.evaluate(kept)
 
 
+def measures_by_attribute(spark: SparkSession, raw_dir: str, attributes=measures.ALL_ATTRIBUTES) -> DataFrame:
+    """The measures for each value of the dimensions' attributes."""
+    wh = warehouse(spark, raw_dir).checkpointed("order_review_rollup", "slv_orders_enriched")
+    return measures.measures_by_attribute(wh.gld_fact_orders, {n: wh.model(n) for n in measures.ATTRIBUTES}, attributes)
+
+
 # dashboards --------------------------------------------------------------------
 
 def _sliced_fact(wh: Warehouse, filters: dict | None):
@@ -366,6 +384,11 @@ def seller_scorecard(spark: SparkSession, raw_dir: str, tiers=None, states=None)
     return dashboards.seller_scorecard(warehouse(spark, raw_dir).gld_dim_sellers, tiers, states)
 
 
+def dashboard_extract(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The data of every dashboard visual, unsliced and for each slicer value."""
+    return extract.dashboard_extract(warehouse(spark, raw_dir))
+
+
 # data quality --------------------------------------------------------------------
 
 def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -424,6 +447,11 @@ def shipping_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
                                 wh.clean["raw_geolocation"])
 
 
+def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: dt.datetime = risk.CUTOFF) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return risk.late_delivery_risk(wh.brz_orders, wh.brz_order_items, wh.brz_customers, wh.brz_sellers, cutoff)
+
+
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     return reconciliation.payment_reconciliation(wh.order_item_rollup, wh.order_payment_rollup, wh.brz_orders)

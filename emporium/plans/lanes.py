@@ -17,7 +17,8 @@ def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column)
     square = lambda x: F.pow(F.sin(x / 2), 2)
     lat_a, lng_a, lat_b, lng_b = map(F.radians, (lat_a, lng_a, lat_b, lng_b))
     h = square(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * square(lng_b - lng_a)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    # Rounding may bring h above 1 for opposite places.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
 
 
 def _places(geolocation: DataFrame, side: str) -> DataFrame:

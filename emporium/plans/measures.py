@@ -116,6 +116,46 @@ def slice_fact(fact: DataFrame, dims: dict[str, DataFrame], filters: dict[str, I
     return out
 
 
+#: Dimension -> (key column shared with the fact, attributes to group by).
+ATTRIBUTES = {
+    "gld_dim_date": ("date_key", ("year", "quarter", "month", "day_of_week", "is_weekend", "year_quarter", "year_month")),
+    "gld_dim_customers": ("customer_key", ("customer_city", "customer_state", "customer_segment")),
+    "gld_dim_products": ("product_key", ("product_category",)),
+    "gld_dim_sellers": ("seller_key", ("seller_city", "seller_state", "seller_tier")),
+}
+ALL_ATTRIBUTES = tuple(a for _, names in ATTRIBUTES.values() for a in names)
+
+
+def attribute_values(dim: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per `key` of a dimension: `values` has each attribute and value
+    (as text) that some row with the key has, once."""
+    pairs = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("attribute_value")) for a in attributes]
+    return dim.select(key, F.explode(F.array(*pairs)).alias("pair")).groupBy(key).agg(F.collect_set("pair").alias("values"))
+
+
+def measures_by_attribute(fact: DataFrame, dims: dict[str, DataFrame],
+                          attributes: Sequence[str] = ALL_ATTRIBUTES) -> DataFrame:
+    """The measures for each value of each of `attributes`: attribute,
+    attribute_value (as text), and the columns of `evaluate`.
+
+    A fact row counts once under each value that dimension rows with its key
+    have, and under NULL if there is no such row.  All attributes are evaluated
+    in one pass over the fact.
+    """
+    if unknown := set(attributes) - set(ALL_ATTRIBUTES):
+        raise ValueError(f"unknown attributes: {sorted(unknown)}")
+    lists = []
+    for dim, (key, names) in ATTRIBUTES.items():
+        if own := [a for a in names if a in attributes]:
+            fact = fact.join(attribute_values(dims[dim], key, own).withColumnRenamed("values", dim), key, "left")
+            none = F.array(*[F.struct(F.lit(a).alias("attribute"), F.lit(None).cast("string").alias("attribute_value"))
+                             for a in own])
+            lists.append(F.coalesce(F.col(dim), none))
+    used = ("order_id", "customer_key", "price", "freight_value", "total_item_value", "delivery_days", "review_score",
+            "is_delivered_on_time")
+    return evaluate(fact.select(*used, F.inline(F.concat(*lists))), by=["attribute", "attribute_value"])
+
+
 DATE_SLICERS = ("year", "quarter", "year_month")
 
 

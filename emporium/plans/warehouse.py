@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators.cleaning import clean_raw, clean_table
 from emporium.plans import bronze, gold, silver
 from emporium.schemas import CLEANING_RULES, FREE_TEXT, RAW_TABLES
+from emporium.session import shared_dir
 from emporium.sources.files import TableStore, raw_path, read_raw
 
 BRONZE_MODELS = ("brz_orders", "brz_customers", "brz_products", "brz_sellers",
@@ -97,6 +98,18 @@ class Warehouse:
                 vars(wh)[name] = _rewritten(wh.model(name), f"{folder}/{name}")
         return wh
 
+    def checkpointed(self, *names: str) -> "Warehouse":
+        """As `staged`, but the rows are checkpoints: Spark deletes them when
+        nothing refers to them any more.  For results that are computed later."""
+        shared_dir(self.spark)
+        wh = type(self)(self.spark, self.clean, self.calendar_start, self.calendar_end)
+        vars(wh).update({name: self.model(name) for name in self.stored})
+        wh.stored = (*self.stored, *(name for name in names if name not in self.stored))
+        for name in names:
+            if name not in self.stored:
+                vars(wh)[name] = wh.model(name).checkpoint()
+        return wh
+
     def read_once(self, folder: str, parallel_jobs: int = 4) -> "Warehouse":
         """A warehouse over the same tables in which the cleaned tables of the
         checked models are computed now, each in one pass over its raw table,

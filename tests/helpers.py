@@ -53,3 +53,16 @@ def warehouse(spark, orders=(), items=(), payments=(), reviews=(), customers=(),
         "product_category_translation": raw(spark, "product_category_translation", list(lookup)),
     }
     return Warehouse(spark, {t: clean_raw(df, t) for t, df in tables.items()})
+
+
+def customer(cid, person, state="SP", zip="01000", city="santos"):
+    return {"customer_id": cid, "customer_unique_id": person, "customer_zip_code_prefix": zip,
+            "customer_city": city, "customer_state": state}
+
+
+def seller(sid, state="SP", zip="01000", city="santos"):
+    return {"seller_id": sid, "seller_zip_code_prefix": zip, "seller_city": city, "seller_state": state}
+
+
+def product(pid, category="toys"):
+    return {"product_id": pid, "product_category_name": category}
