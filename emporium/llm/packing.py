@@ -47,11 +47,16 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
+#: A space that the tokenizer joins with the white space before it: more white
+#: space follows, or nothing.
+JOINED_SPACE = re.compile(r"\s (?:\s|\Z)").search
+
+
 class WordIds(dict):
     """Token ids of ' ' + word, as bytes of 32-bit numbers.
 
-    The tokenizer never joins a space with what stands before it, unless that
-    is a space too, so texts can be encoded word by word and most words only
+    The tokenizer joins a space with what stands before it only inside longer
+    white space, so other texts can be encoded word by word and most words only
     once.  The tokens that the tokenizer has added to its vocabulary are listed in
     the .json file beside `rank_file`, if there is one; where a text names one, it
     gets that token's id, and the parts between are encoded on their own.
@@ -80,7 +85,7 @@ class WordIds(dict):
         return b"".join(self._added[part] if k % 2 else self._plain(part) for k, part in enumerate(self._parts(text)))
 
     def _plain(self, text: str) -> bytes:
-        if "  " in text:
+        if JOINED_SPACE(text):
             return np.array(self._encode(text), "<u4").tobytes()
         first, *rest = text.split(" ")
         return np.array(self._encode(first), "<u4").tobytes() + b"".join(map(self.__getitem__, rest))
