@@ -1,7 +1,8 @@
 """Benchmark passages in documents, also with other numbers, names or units.
 
 Words are reduced to a template: a number, a unit after a number, and a name
-inside a sentence each become a placeholder.  Windows of the template of each
+each become a placeholder.  Any word with one capital at its start counts as a name:
+a sentence can begin with one.  Windows of the template of each
 benchmark item are looked up by hash in the templates of all documents.  Where
 one is found, windows in a row form a passage, and the values that fill its slots
 must agree: each value of the item stands for one value in the passage and the
@@ -44,7 +45,13 @@ NUMBER, NAME, UNIT = (mix(np.array([k], np.uint64), 7)[0] for k in range(3))
 _DIGIT = np.isin(np.arange(256), range(ord("0"), ord("9") + 1))
 _BETWEEN = NOT_LETTERS & ~_DIGIT
 _UPPER = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
-_STOP = np.isin(np.arange(256), [ord(c) for c in ".!?:\n"])
+
+
+def _capitals(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a capital stands at each of the places: A-Z, or one with an accent
+    (U+00C0 to U+00DE), which UTF-8 writes as 0xC3 and a second byte."""
+    after = data[np.minimum(at + 1, len(data) - 1)] if len(data) else data[at]
+    return _UPPER[data[at]] | ((data[at] == 0xC3) & (after >= 0x80) & (after <= 0x9E) & (after != 0x97))
 
 
 def _hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -72,11 +79,9 @@ class Templates:
         after_number = np.zeros(len(begins), bool)
         after_number[1:] = number[:-1]
         unit = after_number & np.isin(self.value, _units())
-        # A capital and a small letter, with no end of a sentence before it.
-        stops = np.concatenate([[0], np.cumsum(_STOP[data])])
-        before = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        name = _UPPER[data[begins]] & ~_UPPER[data[np.minimum(begins + 1, ends - 1)]] & (stops[begins] == stops[before])
-        name[self.first[:-1][np.diff(self.first) > 0]] = False
+        # A capital, then a small letter.
+        second = begins + 1 + (data[begins] == 0xC3)
+        name = _capitals(data, begins) & (second < ends) & ~_capitals(data, np.minimum(second, ends - 1))
         self.slot = number | unit | name
         self.sign = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, self.value)))
 
