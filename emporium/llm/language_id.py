@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
 Each language has a Bloom filter of the byte n-grams that are common in it.
-The filters lie side by side: a slot holds one bit for each language, so the
-slots of an n-gram give at once all languages that contain it.  A text's n-grams
+The filters lie side by side: a slot holds one bit for each language, in as many
+words of 64 bits as they need, so the slots of an n-gram give at once all languages that contain it.  A text's n-grams
 vote for these languages; the votes that a filter of that fullness gives by
 chance are taken off, and the language with the largest share wins.
 """
@@ -26,8 +26,6 @@ SLOTS_PER_GRAM = 3
 #: Least share of a language's n-grams that one must have to enter its filter.
 #: It bounds a filter to 1 / MIN_SHARE n-grams, however large the corpus is.
 MIN_SHARE = 2e-5
-#: A slot has 64 bits.
-MAX_LANGUAGES = 64
 PIECE_BYTES = 4 << 20
 UNKNOWN = "und"
 
@@ -60,7 +58,8 @@ def _readable(text: str):
 
 @dataclass
 class LanguageFilters:
-    """A trained model: `slots` holds a bit for each of `languages`."""
+    """A trained model: `slots` holds a bit for each of `languages`, 64 of them
+    in each row."""
 
     languages: list[str]
     slots: np.ndarray
@@ -68,35 +67,33 @@ class LanguageFilters:
     def _places(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         once = mix(grams.astype(np.uint64))
         for k in range(SLOTS_PER_GRAM):
-            yield (once >> np.uint64(21 * k)) % np.uint64(len(self.slots))
+            yield (once >> np.uint64(21 * k)) % np.uint64(self.slots.shape[1])
 
     def add(self, language: int, grams: np.ndarray) -> None:
         for places in self._places(grams):
-            self.slots[places] |= np.uint64(1 << language)
+            self.slots[language // 64, places] |= np.uint64(1 << language % 64)
 
     def shares(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For each text and language, the share of n-grams it contains, less
         those expected by chance."""
-        found = np.full(len(grams), ~np.uint64(0))
+        found = np.full((len(self.slots), len(grams)), ~np.uint64(0))
         for places in self._places(grams):
-            found &= self.slots[places]
+            found &= self.slots[:, places]
         out = np.zeros((len(starts) - 1, len(self.languages)))
         total = np.maximum(np.diff(starts), 1)
         for k in range(len(self.languages)):
-            bit = np.uint64(k)
-            chance = np.mean((self.slots >> bit) & np.uint64(1)) ** SLOTS_PER_GRAM
-            votes = np.concatenate([[0], np.cumsum((found >> bit) & np.uint64(1))])
+            row, bit = k // 64, np.uint64(k % 64)
+            chance = np.mean((self.slots[row] >> bit) & np.uint64(1)) ** SLOTS_PER_GRAM
+            votes = np.concatenate([[0], np.cumsum((found[row] >> bit) & np.uint64(1))])
             out[:, k] = np.maximum(0, (np.diff(votes[starts].astype(np.int64)) / total - chance) / (1 - chance))
         return out
 
 
 def train(spark: SparkSession, docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageFilters:
     """Filters of all languages in column `lang`, from the n-grams of all rows
-    whose `lang` is not NULL.  More than MAX_LANGUAGES are an error."""
+    whose `lang` is not NULL.  The model grows with the number of languages."""
     docs = docs.where(F.col(lang).isNotNull())
-    languages = [r[0] for r in docs.select(F.col(lang)).distinct().orderBy(lang).limit(MAX_LANGUAGES + 1).collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages in column {lang}")
+    languages = [r[0] for r in docs.select(F.col(lang)).distinct().orderBy(lang).collect()]
     number = {name: k for k, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +110,7 @@ def train(spark: SparkSession, docs: DataFrame, text: str = "text", lang: str =
     totals = counted.groupBy("language").agg(F.sum("n").alias("total"))
     common = counted.join(F.broadcast(totals), "language").where(F.col("n") >= F.col("total") * MIN_SHARE)
     common = common.select("gram").toPandas()["gram"].to_numpy(np.uint64)
-    filters = LanguageFilters(languages, np.zeros(1 << max(10, (8 * len(common)).bit_length()), np.uint64))
+    filters = LanguageFilters(languages, np.zeros((-(-len(languages) // 64), 1 << max(10, (8 * len(common)).bit_length())), np.uint64))
     for k in range(len(languages)):
         filters.add(k, common[common >> np.uint64(32) == k] & np.uint64(0xFFFFFFFF))
     return filters
