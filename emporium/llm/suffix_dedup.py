@@ -149,19 +149,22 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     whole = scratch.store(repeated(scratch, runs, "runs").select("row", "place", "n"), "whole")
     # Runs without an earlier equal, where other documents have another run
     # around the same anchor.
-    several = runs.groupBy("anchor").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high")
-    open_ = (runs.join(several.select("anchor"), "anchor", "left_semi").select("row", "place")
+    # Stored first, so that Spark can split the join of a frequent anchor.
+    several = scratch.store(runs.groupBy("anchor").agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
+                            .where("low < high").select("anchor"), "several")
+    open_ = (runs.join(several.hint("merge"), "anchor", "left_semi").select("row", "place")
              .join(whole.select("row", "place"), ["row", "place"], "left_anti")
              .groupBy("row").agg(F.array_sort(F.collect_list("place")).alias("places")))
     open_ = scratch.store(open_, "open")
-    scratch.drop("runs", "runs-first")
+    scratch.drop("runs", "runs-first", "several")
     strings = scratch.store(texts.join(open_.hint("merge"), "row").transform(
         map_batches, _strings, "h1 long, h2 int, doc long, row long, place int, n int"), "strings")
     scratch.drop("open")
-    single = repeated(scratch, strings, "strings").select("row", "place", "n")
+    single = scratch.store(repeated(scratch, strings, "strings").select("row", "place", "n"), "single")
+    scratch.drop("strings", "strings-first")
     gone = scratch.store(whole.unionByName(single).groupBy("row")
                          .agg(F.collect_list(F.struct("place", "n")).alias("places")), "repeats")
-    scratch.drop("strings", "strings-first", "whole")
+    scratch.drop("whole", "single")
     kind = docs.schema["doc_id"].dataType.simpleString()
     none = F.array().cast("array<struct<place int, n int>>")
     return (docs.select(F.col(ROW).alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left")
