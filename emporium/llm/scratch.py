@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,21 @@ def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return docs.join(rows.select(ROW), ROW, "left_semi").drop(ROW)
 
 
+#: Where new Scratch objects are listed, while `listed` is in use.
+_lists: list[list["Scratch"]] = []
+
+
+@contextmanager
+def listed(made: list["Scratch"]) -> Iterator[None]:
+    """Adds the Scratch objects that are made meanwhile to `made`, so that the
+    caller can clear them once the results are stored."""
+    _lists.append(made)
+    try:
+        yield
+    finally:
+        _lists.pop()
+
+
 class Scratch:
     """A fresh folder for the intermediate tables of one job.
 
@@ -29,6 +46,8 @@ class Scratch:
         self.spark = spark
         self.root = f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
         self._written: set[str] = set()
+        if _lists:
+            _lists[-1].append(self)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write `df` as table `name` and return the stored rows."""
@@ -59,6 +78,10 @@ class Scratch:
         rows = docs.select(*dict.fromkeys(columns)) if columns else docs
         return self.store(rows.withColumn(ROW, F.monotonically_increasing_id()), "documents")
 
+    def clear(self) -> None:
+        """Delete all tables that this object wrote."""
+        self.drop(*list(self._written))
+
     def drop(self, *names: str) -> None:
         """Delete tables that this object wrote and nothing reads any more."""
         jvm = self.spark.sparkContext._jvm
