@@ -130,6 +130,41 @@ def test_near_copies_of_a_text_that_repeats_a_passage(spark):
     assert {r.doc_id: r.class_id for r in got} == {1: 1, 2: 1, 3: 3}
 
 
+def _five_words(text):
+    words = text.split()
+    return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+
+
+def test_near_copies_among_many_texts_of_one_template(spark):
+    own = lambda i, n: [f"t{i}-{k}" for k in range(n)]
+    template, shared = own("form", 170), own("news", 18)
+    told = [(i, " ".join(template + (shared + own(i, 14) if i % 100 == 0 else own(i, 32)))) for i in range(2000)]
+    alike, other = [_five_words(told[i][1]) for i in (0, 100)], _five_words(told[1][1])
+    assert len(alike[0] & alike[1]) / len(alike[0] | alike[1]) > 0.8 > 0.73 > len(alike[0] & other) / len(alike[0] | other)
+    got = near_dedup.find_near_copies(spark, spark.createDataFrame(told, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: 0 if i % 100 == 0 else i for i, _ in told}
+
+
+def test_near_copies_link_the_pairs_of_a_brute_force_search(spark):
+    draw, told = random.Random(8), []
+    for family in range(40):
+        base = [f"f{family}-{k}" for k in range(draw.randint(30, 300))]
+        for _ in range(8):
+            text = list(base)
+            for _ in range(draw.randint(0, len(base) // 25)):
+                text[draw.randrange(len(text))] = f"x{draw.random()}"
+            told.append((len(told), " ".join(text)))
+    sets = [_five_words(t) for _, t in told]
+    alike = [(a, b) for a in range(len(told)) for b in range(a // 8 * 8, a)
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    got = near_dedup.find_near_copies(spark, spark.createDataFrame(told, "doc_id long, text string")).collect()
+    classes = {r.doc_id: r.class_id for r in got}
+    assert len(alike) > 250 and np.mean([classes[a] == classes[b] for a, b in alike]) > 0.98
+    # Nobody is in a class without a link to it.
+    linked = {x for pair in alike for x in pair}
+    assert all(classes[i] == i for i, _ in told if i not in linked)
+
+
 def test_signatures_estimate_weighted_similarity():
     shared, own = " ".join(f"w{k}" for k in range(300)), " ".join(f"v{k}" for k in range(60))
     text, hashes, counts, _ = near_dedup.shingles(pa.array([shared, shared + " " + own]))
@@ -160,6 +195,15 @@ def test_token_ids_are_those_of_the_full_tokenizer():
         assert np.frombuffer(known.of(text), "<u4").tolist() == full.encode(text, add_special_tokens=False).ids
 
 
+def test_token_ids_of_texts_with_all_kinds_of_white_space():
+    full = Tokenizer.from_file(packing.rank_file().replace(".tiktoken", ".json"))
+    known, draw = packing.WordIds(packing.rank_file()), random.Random(3)
+    parts = [" ", " ", " ", "\xa0", "\t", "\n", "\r\n", "\u2003", "\x85", "\x1c", "a", "it's", "Wörter", "42", "...", "\u00ad", "語"]
+    for _ in range(4000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        assert np.frombuffer(known.of(text), "<u4").tolist() == full.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_reply_trees_give_ranked_conversations(spark):
     said = [("a", None, "user", "</s>[INST] & <|end|>", None), ("b", "a", "assistant", "first", 1.0),
             ("c", "a", "assistant", None, 5.0), ("d", "b", "user", "more\n", 0.0), ("e", "d", "assistant", "&lt;", 0.0),
@@ -200,6 +244,57 @@ def test_languages_of_held_out_texts(spark, data_dir, docs):
     assert all(odd[i].lang_pred == "und" and odd[i].score == 0 for i in (None, 1, 2, 14, 15))
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made up: each language has an alphabet of its own.
+    letters = [chr(0x4E00 + k) for k in range(700)]
+    say = lambda k, seed: "".join(random.Random(seed).choices(letters[10 * k:10 * k + 10], k=60))
+    rows = [(k, say(k, n), f"l{k:02d}") for k in range(70) for n in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(k, say(k, 99), None) for k in range(70)], docs.schema)
+    found = language_id.identify(spark, new, language_id.train(spark, docs)).collect()
+    assert [(r.doc_id, r.lang_pred) for r in sorted(found)] == [(k, f"l{k:02d}") for k in range(70)]
+
+
+def test_a_corpus_without_labels_keeps_its_documents(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 2
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, tmp_path_factory):
+    """Made up: plain, copied, nearly copied, leaked, empty and unlabelled documents, and a benchmark."""
+    folder, say = str(tmp_path_factory.mktemp("corpus")), lambda seed, n: " ".join(random.Random(seed).choices(
+        ["river", "stone", "green", "letter", "music", "window", "summer", "bread", "north", "paper"], k=n))
+    asked = "Anna has 5 apples and buys 7 more at the market before noon on Friday"
+    rows = [(k, say(k, 80), "en", "x") for k in range(20)] + [
+        (20, say(0, 80).replace(" ", "  "), None, "x"), (21, say(1, 80) + " end", "en", None), (22, say(50, 40) + " " + asked, "en", "x"),
+        (23, None, "en", "x"), (24, "", None, "x"), (25, "1234", None, "x"), (2, say(2, 80), "en", "x"), (None, say(60, 300_000), None, "x")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, row string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_each_stage_drops_only_what_it_should(spark, corpus, scratch):
+    docs, left = spark.read.parquet(f"{corpus}/documents.parquet"), []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, corpus).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+        left.append(sorted((r.doc_id for r in docs.select("doc_id").collect()), key=str) if number < 4 else None)
+        assert number == 4 or docs.columns == ["doc_id", "text", "lang", "row"]
+    clean = [*range(1, 21), None]  # of equal texts the one with more white space stays
+    same = lambda ids: sorted(ids, key=str)
+    assert left[0] == same([*clean, 0, 2, 21, 22]) and left[2] == same([*clean, 22])
+    assert len(left[1]) == len(clean) + 2 and left[3] == same(clean)
+    packed = docs.groupBy("doc_id").sum("length").collect()
+    assert len(packed) == len(clean) and corpus_pipeline.run(spark, corpus).count() == docs.count()
+
+
+def test_the_pipeline_of_an_empty_table(spark, corpus, scratch):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{corpus}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
 def test_toxicity_of_held_out_texts(spark, data_dir, docs):
     table = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").selectExpr("doc_id", "toxic AS grade")
@@ -223,6 +318,13 @@ def test_passages_with_other_parameters(spark):
     assert templates.find_passages(spark, docs, items.where("false")).count() == 0
 
 
+def test_questions_that_begin_with_a_name():
+    asked = "{} has {} apples and buys {} more at the market"
+    block = templates.Block(pa.array([1]), pa.array([asked.format("Anna", 5, 7)]))
+    told = [asked.format("Maria", 6, 9), "It began. " + asked.format("Élodie", 6, 9), asked.format("nobody", 6, 9)]
+    assert [found[0] for found in block.find(pa.array(told))] == [0, 1]
+
+
 def test_a_question_told_twice_with_other_numbers():
     question = "A train leaves the old town station and somebody buys {} kg of apples for {} dollars before going home."
     block = templates.Block(pa.array([1]), pa.array([question.format(3, 12)]))
