@@ -129,6 +129,18 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "n_spans": sums(starts), "kept": kept.cast(pa.binary())})
 
 
+def _repeats(scratch: Scratch, hashed: DataFrame, name: str) -> DataFrame:
+    """`row`, `place` and `n` of what an earlier document has, found for one half
+    of all hashes after the other, so that the disk holds half the shuffle."""
+    halves = []
+    for half in (0, 1):
+        part = f"{name}-{half}"
+        found = repeated(scratch, hashed.where(F.col("h1").bitwiseAND(1) == half), part)
+        halves.append(scratch.store(found.select("row", "place", "n"), part))
+        scratch.drop(f"{part}-first")
+    return halves[0].unionByName(halves[1])
+
+
 def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Each row of `docs` without the bytes of strings that repeat.
 
@@ -146,7 +158,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     runs = scratch.store(texts.join(places.hint("merge"), "row").transform(
         map_batches, _whole_runs, "anchor long, h1 long, h2 int, doc long, row long, place int, n int"), "runs")
     scratch.drop("places")
-    whole = scratch.store(repeated(scratch, runs, "runs").select("row", "place", "n"), "whole")
+    whole = _repeats(scratch, runs, "whole")
     # Runs without an earlier equal, where other documents have another run
     # around the same anchor.
     # Stored first, so that Spark can split the join of a frequent anchor.
@@ -156,15 +168,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
              .join(whole.select("row", "place"), ["row", "place"], "left_anti")
              .groupBy("row").agg(F.array_sort(F.collect_list("place")).alias("places")))
     open_ = scratch.store(open_, "open")
-    scratch.drop("runs", "runs-first", "several")
+    scratch.drop("runs", "several")
     strings = scratch.store(texts.join(open_.hint("merge"), "row").transform(
         map_batches, _strings, "h1 long, h2 int, doc long, row long, place int, n int"), "strings")
     scratch.drop("open")
-    single = scratch.store(repeated(scratch, strings, "strings").select("row", "place", "n"), "single")
-    scratch.drop("strings", "strings-first")
+    single = _repeats(scratch, strings, "single")
+    scratch.drop("strings")
     gone = scratch.store(whole.unionByName(single).groupBy("row")
                          .agg(F.collect_list(F.struct("place", "n")).alias("places")), "repeats")
-    scratch.drop("whole", "single")
+    scratch.drop("whole-0", "whole-1", "single-0", "single-1")
     kind = docs.schema["doc_id"].dataType.simpleString()
     none = F.array().cast("array<struct<place int, n int>>")
     return (docs.select(F.col(ROW).alias("row"), "doc_id", "text").join(gone.hint("merge"), "row", "left")
