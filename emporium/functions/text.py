@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Cell values that mean "missing" in the exported files; a cell equal to one of
 # these, before any stripping, becomes NULL.
@@ -72,3 +74,16 @@ def title_case(col: Column) -> Column:
         ).otherwise(run),
     )
     return F.when(col.isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
+
+
+def without_accents(col: Column) -> Column:
+    """Canonically decomposed text without its nonspacing marks: 'não' is 'nao'.
+
+    Spark has no function that decomposes text, so Python does it, in batches.
+    """
+    # Defined here so that it is sent to the executors whole, without this module.
+    @F.pandas_udf(T.StringType())
+    def decompose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFD")
+
+    return F.regexp_replace(decompose(col), r"\p{Mn}", "")

@@ -16,16 +16,19 @@ import datetime as dt
 import hashlib
 import os
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import analyses, approximate, baskets, cohorts, dashboards, extract, lanes, measures, quality_suite, reconciliation, risk
+from emporium.plans import (addresses, analyses, approximate, baskets, cohorts, complaints, dashboards, delays, extract, forecast,
+                            freight, lanes, measures, quality_suite, reconciliation, risk, snapshots)
 from emporium.plans.build import build_warehouse as _build_warehouse
 from emporium.plans.build import GOLD_LAYER
 from emporium.plans.release import release_warehouse as _release
 from emporium.plans.warehouse import Warehouse
 from emporium.functions.report import answer_rows
 from emporium.operators import quality, rejects
+from emporium.operators.cleaning import clean_table
 from emporium.session import table_root
 from emporium.schemas import CLEANING_RULES
 from emporium.sources.files import TableStore, raw_path, read_raw
@@ -36,6 +39,7 @@ from emporium.sources.seed import load_category_lookup as _load_lookup
 
 #: Jobs that need raw exports: they store tables, or look at what cleaning changes.
 RAW_JOBS = ("ingest_raw_layer", "build_warehouse", "release_warehouse", "rejected_values", "load_category_lookup",
+                "snapshot_orders", "standard_addresses",
                 "gld_fact_orders", "gld_dim_customers", "gld_dim_products", "gld_dim_sellers", "gld_dim_date")
 
 
@@ -464,6 +468,42 @@ def rejected_values(spark: SparkSession, raw_dir: str) -> DataFrame:
         {t: read_raw(spark, raw_path(raw_dir, t, spark), t, with_file_order=False) for t in parsed})
 
 
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return delays.late_delivery_causes(wh.brz_orders, wh.brz_order_items)
+
+
+def complaint_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return complaints.complaint_terms(wh.brz_order_reviews, wh.brz_order_items, wh.slv_products_translated)
+
+
+def standard_addresses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    table = "raw_geolocation"
+    # Cleaning keeps one place for each zip code; here all of them count.
+    places = clean_table(read_raw(spark, raw_path(raw_dir, table, spark), table, with_file_order=False),
+                         replace(CLEANING_RULES[table], keep_first_by=()))
+    return addresses.standard_addresses(wh.brz_customers, wh.brz_sellers, places)
+
+
+def expected_freight(spark: SparkSession, raw_dir: str, cutoff: dt.datetime = freight.CUTOFF) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return freight.expected_freight(wh.brz_order_items, wh.brz_orders, wh.brz_customers, wh.brz_sellers, wh.brz_products,
+                                    wh.clean["raw_geolocation"], cutoff)
+
+
+def sales_forecast(spark: SparkSession, raw_dir: str, cutoff: dt.date = forecast.CUTOFF) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return forecast.sales_forecast(wh.brz_order_items, wh.brz_orders, wh.slv_products_translated, cutoff)
+
+
+def snapshot_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Take the orders now in `raw_dir` into its stored history, and return that."""
+    export = read_raw(spark, raw_path(raw_dir, "raw_orders", spark), "raw_orders", with_file_order=True)
+    return snapshots.take_in_orders(table_store(spark, raw_dir), export)
+
+
 # single measures -----------------------------------------------------------
 
 def _measure(spark, raw_dir, name):
