@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.keys import surrogate_key
 from emporium.plans.lanes import great_circle_km
+from emporium.session import shared_dir
 
 CUTOFF = dt.datetime(2018, 7, 1)
 
@@ -61,7 +62,9 @@ def expected_freight(items: DataFrame, orders: DataFrame, customers: DataFrame,
     With too little to learn from (no two different freights) all items get the
     same value: the one that was charged, or 0.
     """
-    rows = _features(items, orders, customers, sellers, products, geolocation)
+    shared_dir(items.sparkSession)
+    # Both the fit and the result read the joined rows, so they are stored once.
+    rows = _features(items, orders, customers, sellers, products, geolocation).checkpoint()
     start = F.lit(cutoff).cast("timestamp_ntz")
     past = rows.where((F.col("bought") < start) & F.col("freight_value").isNotNull())
     new = rows.where(F.col("bought") >= start)
@@ -69,7 +72,7 @@ def expected_freight(items: DataFrame, orders: DataFrame, customers: DataFrame,
     if low == high:
         return new.select("order_item_key", "freight_value", F.lit(float(max(low or 0, 0))).alias("expected_freight"))
     hasher = FeatureHasher(inputCols=[*SCALES, *TRAITS], outputCol="features", numFeatures=WEIGHTS)
-    model = LinearRegression(labelCol="label", loss="huber", regParam=PRIOR / n, standardization=False, maxIter=200).fit(
+    model = LinearRegression(labelCol="label", loss="huber", regParam=PRIOR / n, standardization=False, maxIter=100).fit(
         hasher.transform(past).select("features", F.col("freight_value").cast("double").alias("label")))
     expected = F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2)
     return model.transform(hasher.transform(new)).select("order_item_key", "freight_value", expected.alias("expected_freight"))
