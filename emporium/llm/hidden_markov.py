@@ -4,8 +4,8 @@ Hidden states emit classes of words; a class, the ending of the word, emits the
 word by its count.  So the tables that training passes around have a fixed
 size, while the counts of words grow with the corpus and stay in a table.
 
-Training repeats Baum-Welch steps over the stored classes of all training texts:
-each task adds up expected counts, and Spark adds up those of the tasks.  Scoring runs the scaled
+Training repeats Baum-Welch steps over the stored classes of all training texts,
+each text as one sequence: each task adds up expected counts, and Spark adds up those of the tasks.  Scoring runs the scaled
 forward recursion over each whole text, so the score is the exact likelihood.
 """
 
@@ -27,8 +27,8 @@ STATES = 8
 CLASSES = 4096
 ENDING = 3
 ROUNDS = 6
-#: Tokens in a stretch of text that a Baum-Welch step treats as one sequence.
-STRETCH = 64
+#: Tokens that a Baum-Welch step holds the states of at once.
+SPAN = 1 << 19
 #: A word is common if it makes up at least this share of all tokens.  There are
 #: at most 1 / COMMON_SHARE such words, and every task gets their counts.
 COMMON_SHARE = 2e-5
@@ -67,37 +67,62 @@ class HiddenMarkov:
         stay = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
         return cls(np.full(STATES, 1 / STATES), stay, classes / classes.sum(1, keepdims=True))
 
-    def expected(self, kinds: np.ndarray) -> np.ndarray:
+    def _ahead(self, kinds: np.ndarray, running: list[int], state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The chances of the states given all tokens so far, what each token
+        adds to them, and the chances of the states that come next.
+
+        `kinds` has the tokens of the first step of all sequences, then those of
+        the second, and so on; `running` says how many each step has.
+        """
+        emit = np.ascontiguousarray(self.classes.T).take(kinds, 0)
+        ahead, scale, end = np.empty_like(emit), np.empty(len(kinds)), 0
+        for n in running:
+            begin, end = end, end + n
+            here = np.multiply(state[:n], emit[begin:end], out=ahead[begin:end])
+            here *= np.divide(1, here @ _ONES, out=scale[begin:end])[:, None]
+            state = here @ self.next
+        emit *= scale[:, None]
+        return ahead, emit, state
+
+    def expected(self, kinds: np.ndarray, starts: np.ndarray, span: int = SPAN) -> np.ndarray:
         """Expected counts of first states, of steps between states and of
-        classes in states, as one flat array.  `kinds` has a row for each
-        sequence; -1 fills rows that are shorter."""
-        kinds = np.ascontiguousarray(kinds.T)  # a step of all sequences lies together
-        length, n = kinds.shape
-        there = kinds >= 0
-        emit = np.ascontiguousarray(self.classes.T)[kinds]
-        emit[~there] = 1
-        ahead, scale = np.empty((length, n, STATES)), np.empty((length, n, 1))
-        state = self.first * emit[0]
-        for t in range(length):
-            if t:
-                state = (state @ self.next) * emit[t]
-            scale[t] = (state @ _ONES)[:, None]
-            ahead[t] = state = state / scale[t]
-        steps, back = np.zeros((STATES, STATES)), np.ones((n, STATES))
-        emit /= scale
-        for t in reversed(range(length - 1)):
-            # Places after the end of a sequence tell nothing about it.
-            onward = emit[t + 1] * back
-            if there[t + 1].all():
-                steps += ahead[t].T @ onward
-                back = onward @ self.next.T
-            else:
-                steps += (ahead[t] * there[t + 1, :, None]).T @ onward
-                back = np.where(there[t + 1, :, None], onward @ self.next.T, 1)
-            ahead[t] *= back  # from here on the chance given the whole sequence
-        kinds, states = kinds[there], ahead[there]
-        classes = [np.bincount(kinds, states[:, k], CLASSES) for k in range(STATES)]
-        return np.concatenate([ahead[0].sum(0), (steps * self.next).ravel(), *classes])
+        classes in states, as one flat array.  Each text is one sequence.
+
+        All texts go forward together.  A span of steps with about `span` tokens
+        is held at a time, so a long text needs no more memory than short ones:
+        the states before each span are kept, and its steps are done again on
+        the way back.
+        """
+        lengths = np.diff(starts)
+        order = np.argsort(-lengths, kind="stable")
+        begins, lengths = starts[:-1][order], lengths[order]
+        running = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), "left")  # the last is 0
+        tokens = np.concatenate([[0], np.cumsum(running)])
+        cuts = np.unique([0, *np.searchsorted(tokens, np.arange(span, tokens[-1], span)), lengths[0]])
+        running = running.tolist()
+
+        def read(begin: int, end: int) -> np.ndarray:
+            step = np.repeat(np.arange(begin, end), running[begin:end])
+            return kinds[begins[np.arange(len(step)) - (tokens[step] - tokens[begin])] + step]
+
+        entering = [np.broadcast_to(self.first, (len(order), STATES))]
+        for begin, end in zip(cuts[:-2], cuts[1:]):
+            entering.append(self._ahead(read(begin, end), running[begin:end], entering[-1])[2])
+        steps, classes, onward = np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES)), np.zeros((0, STATES))
+        previous = np.ascontiguousarray(self.next.T)
+        for begin, end, state in reversed(list(zip(cuts, cuts[1:], entering))):
+            here = read(begin, end)
+            ahead, emit, _ = self._ahead(here, running[begin:end], state)
+            back, stop = np.ones_like(ahead), len(here)
+            for t in reversed(range(begin, end)):
+                start, going_on = stop - running[t], stop - running[t] + running[t + 1]
+                steps += ahead[start:going_on].T @ onward
+                np.matmul(onward, previous, out=back[start:going_on])
+                onward = np.multiply(emit[start:stop], back[start:stop], out=emit[start:stop])
+                stop = start
+            ahead *= back  # from here on the chance given the whole text
+            classes += [np.bincount(here, ahead[:, k], CLASSES) for k in range(STATES)]
+        return np.concatenate([ahead[:running[0]].sum(0), (steps * self.next).ravel(), classes.ravel()])
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, class_counts: np.ndarray) -> HiddenMarkov:
@@ -128,18 +153,6 @@ class HiddenMarkov:
         return out
 
 
-def _stretches(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The classes of all tokens in rows of at most STRETCH tokens of a text;
-    -1 fills the rest of a row."""
-    lengths = np.diff(starts)
-    rows = -(-lengths // STRETCH)
-    row = np.repeat(np.cumsum(rows) - rows, lengths)
-    place = np.arange(len(keys)) - np.repeat(starts[:-1], lengths)
-    out = np.full((rows.sum(), STRETCH), -1, np.int16)
-    out[row + place // STRETCH, place % STRETCH] = keys % np.uint64(CLASSES)
-    return out
-
-
 def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int = ROUNDS) -> DataFrame:
     """Log10 likelihoods of all texts of `docs` under a model of some of them.
 
@@ -169,27 +182,34 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str, rounds: int
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", PIECE_BYTES):
-            yield pa.record_batch({"classes": [_stretches(*_tokens(piece["text"])).tobytes()]})
-
-    stretches = scratch.store(taught.transform(map_batches, classify, "classes binary"), "stretches")
+            keys, starts = _tokens(piece["text"])
+            kinds = (keys % np.uint64(CLASSES)).astype(np.int16)
+            bounds = (2 * starts).astype(np.int64)
+            yield pa.record_batch({"classes": pa.Array.from_buffers(
+                pa.large_binary(), len(piece), [None, pa.py_buffer(bounds), pa.py_buffer(kinds)]).cast(pa.binary())})
+
+    # Texts of like length lie together, so that all sequences of a step end at about the same time.
+    taught = taught.transform(map_batches, classify, "classes binary")
+    taught = scratch.store(taught.sortWithinPartitions(F.length("classes")), "classes")
     model = HiddenMarkov.start(class_tokens)
     for _ in range(rounds if train_tokens else 0):
         sent = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             total = 0
-            for stored in (row.as_py() for batch in batches for row in batch["classes"]):
-                total = total + sent.value.expected(np.frombuffer(stored, np.int16).reshape(-1, STRETCH).astype(np.int64))
+            for piece in pieces(batches, "classes", 2 * SPAN):
+                data, offsets = flatten(piece["classes"])
+                total = total + sent.value.expected(data.view(np.int16), offsets // 2)
             if not np.isscalar(total):
                 yield pa.record_batch({"place": np.arange(len(total)), "n": total})
 
-        summed = (stretches.transform(map_batches, expect, "place long, n double").groupBy("place")
+        summed = (taught.transform(map_batches, expect, "place long, n double").groupBy("place")
                   .agg(F.sum("n").alias("n")).toPandas())
         expected = np.zeros(STATES * (1 + STATES + CLASSES))
         expected[summed["place"]] = summed["n"]
         model = HiddenMarkov.from_counts(expected, class_tokens)
 
-    scratch.drop("stretches")
+    scratch.drop("classes")
 
     common = counts.where(F.col("n") >= COMMON_SHARE * train_tokens).toPandas()
     words_, n_ = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.float64)

@@ -235,6 +235,29 @@ def test_likelihoods_of_all_short_sequences_add_to_one():
     assert math.isclose((10 ** model.log10_likelihood(kinds, np.arange(len(kinds) + 1))).sum(), 1)
 
 
+@pytest.mark.parametrize("span", [hidden_markov.SPAN, 5, 1])
+def test_expected_counts_take_each_text_as_one_sequence(span):
+    draw, states = np.random.default_rng(3), hidden_markov.STATES
+    model = hidden_markov.HiddenMarkov.start(np.ones(hidden_markov.CLASSES))
+    model.first, model.next = draw.dirichlet(np.ones(states)), draw.dirichlet(np.ones(states), states)
+    texts = [draw.integers(0, hidden_markov.CLASSES, n).astype(np.int16) for n in (1, 4, 40, 4, 7)]
+    first, steps, classes = np.zeros(states), np.zeros((states, states)), np.zeros(model.classes.shape)
+    for text in texts:
+        ahead, back = [model.first * model.classes[:, text[0]]], [np.ones(states)]
+        for kind in text[1:]:
+            ahead.append(ahead[-1] @ model.next * model.classes[:, kind])
+        for kind in text[:0:-1]:
+            back.insert(0, model.next @ (model.classes[:, kind] * back[0]))
+        whole = ahead[-1].sum()
+        first += ahead[0] * back[0] / whole
+        for t, kind in enumerate(text):
+            classes[:, kind] += ahead[t] * back[t] / whole
+            if t:
+                steps += np.outer(ahead[t - 1], model.classes[:, kind] * back[t]) * model.next / whole
+    got = model.expected(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), span)
+    assert np.allclose(got, np.concatenate([first, steps.ravel(), classes.ravel()]), atol=1e-12)
+
+
 def test_languages_of_held_out_texts(spark, data_dir, docs):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     filters = language_id.train(spark, table.where("doc_id % 4 <> 2"))
