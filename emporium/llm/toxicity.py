@@ -96,12 +96,14 @@ def train(spark: SparkSession, docs: DataFrame, grades: DataFrame, sample_rows:
     """A model from the texts of `docs` and the integer `grade` of `grades`,
     joined on `doc_id`.
 
-    Rows with a NULL grade or id are left out.  Above `sample_rows` labelled
-    rows, those with the smallest hash of the id are taken.
+    Rows with a NULL grade or id are left out.  Of several grades of an id the
+    highest counts, and of several texts the last in order.  Above `sample_rows`
+    graded ids, those with the smallest hash are taken.
     """
     sample = (grades.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "grade")
+              .groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    labelled = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("grade").alias("grade")).drop("doc_id"))
     top = labelled.agg(F.coalesce(F.max("grade"), F.lit(0)), F.count("*"),
                        F.coalesce(F.avg(F.sign("grade")), F.lit(0.0))).first()
 

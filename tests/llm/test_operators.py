@@ -329,6 +329,18 @@ def test_toxicity_of_held_out_texts(spark, data_dir, docs):
     assert toxicity.grade(spark, docs, model).count() == docs.count()
 
 
+def test_toxicity_learns_from_one_row_of_each_id(spark):
+    # Made up: one graded id has most of the rows, which all hold the word of the other grade.
+    texts = [(k, "kind words" if k % 2 else "vile words") for k in range(40)] + [(1, "a vile text")] * 500
+    grades = [(k, 1 - k % 2) for k in range(40)] + [(3, 0), (4, None), (None, 1)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = toxicity.train(spark, docs, spark.createDataFrame(grades, "doc_id long, grade int"))
+    odd = spark.createDataFrame([(1, "vile"), (2, "kind"), (3, None), (4, ""), (4, "")], docs.schema)
+    assert sorted((r.doc_id, r.toxic) for r in toxicity.grade(spark, odd, model).collect())[:2] == [(1, True), (2, False)]
+    none = toxicity.train(spark, docs.limit(0), spark.createDataFrame([], "doc_id long, grade int"))
+    assert [r.toxic for r in toxicity.grade(spark, odd, none).collect()] == [False] * 5
+
+
 def test_passages_with_other_parameters(spark):
     question = "A train leaves the old town station and Anna buys {} kg of apples for {} dollars, then Anna goes home."
     items = spark.createDataFrame([(1, question.format(3, 12)), (2, None), (3, "too short")], "item_id int, text string")
