@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.plans.silver import delivery_metrics, order_item_rollup
+from emporium.session import temporary_folder
 
 CUTOFF = dt.datetime(2018, 7, 1)
 
@@ -71,7 +72,12 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
     new = hasher.transform(rows.where(~bought_before))
     if n_late in (0, n):
         return new.select("order_id", "was_late", F.lit((n_late + 1) / (n + 2)).alias("late_probability"))
-    model = LogisticRegression(labelCol="label", regParam=PRIOR / n, standardization=False, maxIter=200).fit(
+    fitted = LogisticRegression(labelCol="label", regParam=PRIOR / n, standardization=False, maxIter=200).fit(
         hasher.transform(past).select("features", F.col("was_late").cast("double").alias("label")))
+    # A fitted model refers to the session by its training summary, and a session that
+    # has observed a query can't be sent to tasks.  A stored model has no summary.
+    with temporary_folder(orders.sparkSession, "risk-model") as folder:
+        fitted.save(f"{folder}/model")
+        model = LogisticRegressionModel.load(f"{folder}/model")
     chance = F.round(vector_to_array("probability")[1], 6)
     return model.transform(new).select("order_id", "was_late", chance.alias("late_probability"))

@@ -6,6 +6,8 @@ import math
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from emporium.operators.rejects import rejected_cells
 from emporium.plans import baskets, cohorts, lanes, measures, reconciliation, risk
@@ -158,3 +160,12 @@ def test_late_delivery_risk_without_both_outcomes(spark):
     assert {p for _, p in _risks(spark, new, dt.datetime(2018, 1, 1)).values()} == {0.5}
     past = _deliveries(8, 2017, lambda days, i: False)
     assert {p for _, p in _risks(spark, past + new, dt.datetime(2018, 1, 1)).values()} == {0.1}
+
+
+def test_late_delivery_risk_in_a_session_that_observed_a_query(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    past = _deliveries(20, 2017, lambda days, i: i % 2 == 0)
+    new = _deliveries(3, 2018, lambda days, i: True)
+    assert all(0 < p < 1 for _, p in _risks(spark, past + new, dt.datetime(2018, 1, 1)).values())
