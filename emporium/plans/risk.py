@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.plans.silver import delivery_metrics, order_item_rollup
-from emporium.session import temporary_folder
+from emporium.session import new_shared_folder, stored, temporary_folder
 
 CUTOFF = dt.datetime(2018, 7, 1)
 
@@ -67,17 +67,21 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
         "order_id", bought.alias("bought"), late.alias("was_late"), *NUMBERS, *TRAITS)
     hasher = FeatureHasher(inputCols=[*NUMBERS, *TRAITS], outputCol="features", numFeatures=WEIGHTS)
     start = F.lit(cutoff).cast("timestamp_ntz")
-    past = rows.where((bought_before := F.col("bought") < start) & F.col("was_late").isNotNull())
-    n, n_late = past.agg(F.count(F.lit(1)), F.count_if("was_late")).first()
-    new = hasher.transform(rows.where(~bought_before))
-    if n_late in (0, n):
-        return new.select("order_id", "was_late", F.lit((n_late + 1) / (n + 2)).alias("late_probability"))
-    fitted = LogisticRegression(labelCol="label", regParam=PRIOR / n, standardization=False, maxIter=200).fit(
-        hasher.transform(past).select("features", F.col("was_late").cast("double").alias("label")))
-    # A fitted model refers to the session by its training summary, and a session that
-    # has observed a query can't be sent to tasks.  A stored model has no summary.
-    with temporary_folder(orders.sparkSession, "risk-model") as folder:
-        fitted.save(f"{folder}/model")
-        model = LogisticRegressionModel.load(f"{folder}/model")
-    chance = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(new).select("order_id", "was_late", chance.alias("late_probability"))
+    with temporary_folder(orders.sparkSession, "late-risk") as folder:
+        # Counting, fitting and scoring read the features, which take several joins.
+        rows = stored(rows, f"{folder}/features")
+        past = rows.where((bought_before := F.col("bought") < start) & F.col("was_late").isNotNull())
+        n, n_late = past.agg(F.count(F.lit(1)), F.count_if("was_late")).first()
+        new = hasher.transform(rows.where(~bought_before))
+        if n_late in (0, n):
+            chance = F.lit((n_late + 1) / (n + 2))
+        else:
+            fitted = LogisticRegression(labelCol="label", regParam=PRIOR / n, standardization=False, maxIter=200).fit(
+                hasher.transform(past).select("features", F.col("was_late").cast("double").alias("label")))
+            # A fitted model refers to the session by its training summary, and a session that
+            # has observed a query can't be sent to tasks.  A stored model has no summary.
+            fitted.save(f"{folder}/model")
+            new = LogisticRegressionModel.load(f"{folder}/model").transform(new)
+            chance = F.round(vector_to_array("probability")[1], 6)
+        return stored(new.select("order_id", "was_late", chance.alias("late_probability")),
+                      new_shared_folder(orders.sparkSession, "late-delivery-risk"))
