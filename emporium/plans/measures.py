@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.exact import exact_ratio, ratio_or_zero
+from emporium.session import new_shared_folder, stored, temporary_folder
 
 SUM_MONEY = "decimal(20,2)"
 
@@ -36,35 +37,46 @@ def evaluate(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     are exact, rounded half away from zero to 6 places.
     """
     by = list(by)
+    per_order = fact.groupBy(*by, "order_id", "customer_key").agg(*_sums())
+    return _report(per_order.groupBy(*by).agg(
+        *_totals(), F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct("customer_key").alias("total_customers"),
+        F.count_distinct(F.when(F.col("on_time"), F.col("order_id"))).alias("on_time_orders")), by)
+
+
+#: Sums and counts that add up across fact rows.
+MONEY_SUMS = {"s_price": "total_revenue", "s_freight": "total_freight", "s_total": "total_order_value"}
+COUNTS = ("n_rows", "s_days", "n_days", "s_rev", "n_rev", "s_late", "n_late", "s_on", "n_on")
+
+
+def _sums() -> list[Column]:
     flag = F.col("is_delivered_on_time")
     review = F.col("review_score")
     late_review = F.when(~flag, review)
     on_time_review = F.when(flag, review)
-    per_order = fact.groupBy(*by, "order_id", "customer_key").agg(
+    return [
         F.sum("price").alias("s_price"), F.sum("freight_value").alias("s_freight"),
         F.sum("total_item_value").alias("s_total"), F.count(F.lit(1)).alias("n_rows"),
         F.sum("delivery_days").alias("s_days"), F.count("delivery_days").alias("n_days"),
         F.sum(review).alias("s_rev"), F.count(review).alias("n_rev"),
         F.sum(late_review).alias("s_late"), F.count(late_review).alias("n_late"),
         F.sum(on_time_review).alias("s_on"), F.count(on_time_review).alias("n_on"),
-        F.bool_or(flag).alias("on_time"))
-    g = per_order.groupBy(*by).agg(
-        F.sum("s_price").cast(SUM_MONEY).alias("total_revenue"),
-        F.sum("s_freight").cast(SUM_MONEY).alias("total_freight"),
-        F.sum("s_total").cast(SUM_MONEY).alias("total_order_value"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("n_rows").alias("total_items_sold"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.count_distinct(F.when(F.col("on_time"), F.col("order_id"))).alias("on_time_orders"),
-        *[F.sum(c).alias(c) for c in ("s_days", "n_days", "s_rev", "n_rev", "s_late", "n_late", "s_on", "n_on")])
+        F.bool_or(flag).alias("on_time")]
+
+
+def _totals() -> list[Column]:
+    return [*[F.sum(c).cast(SUM_MONEY).alias(name) for c, name in MONEY_SUMS.items()], *[F.sum(c).alias(c) for c in COUNTS]]
 
+
+def _report(g: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The measures from the totals and distinct counts of each group."""
     def mean(s, n):
         return exact_ratio(F.col(s), F.col(n), 20, 6)
 
     return g.select(
         *by, "total_revenue", "total_freight", "total_order_value",
         ratio_or_zero(F.col("total_revenue"), F.col("total_orders")).alias("average_order_value"),
-        "total_orders", F.coalesce("total_items_sold", F.lit(0).cast("long")).alias("total_items_sold"),
+        "total_orders", F.coalesce("n_rows", F.lit(0).cast("long")).alias("total_items_sold"),
         "total_customers",
         mean("s_days", "n_days").alias("average_delivery_days"),
         ratio_or_zero(F.col("on_time_orders"), F.col("total_orders")).alias("on_time_delivery_rate"),
@@ -139,8 +151,11 @@ def measures_by_attribute(fact: DataFrame, dims: dict[str, DataFrame],
     attribute_value (as text), and the columns of `evaluate`.
 
     A fact row counts once under each value that dimension rows with its key
-    have, and under NULL if there is no such row.  All attributes are evaluated
-    in one pass over the fact.
+    have, and under NULL if there is no such row.
+
+    The rows are dealt out by order to count orders, and by customer to count
+    customers.  Only then is a row repeated for each of its values, so the
+    repeated rows are reduced where they are made and never move.
     """
     if unknown := set(attributes) - set(ALL_ATTRIBUTES):
         raise ValueError(f"unknown attributes: {sorted(unknown)}")
@@ -151,9 +166,22 @@ def measures_by_attribute(fact: DataFrame, dims: dict[str, DataFrame],
             none = F.array(*[F.struct(F.lit(a).alias("attribute"), F.lit(None).cast("string").alias("attribute_value"))
                              for a in own])
             lists.append(F.coalesce(F.col(dim), none))
-    used = ("order_id", "customer_key", "price", "freight_value", "total_item_value", "delivery_days", "review_score",
-            "is_delivered_on_time")
-    return evaluate(fact.select(*used, F.inline(F.concat(*lists))), by=["attribute", "attribute_value"])
+    by = ["attribute", "attribute_value"]
+    used = ("price", "freight_value", "total_item_value", "delivery_days", "review_score", "is_delivered_on_time")
+    spark = fact.sparkSession
+    with temporary_folder(spark, "attributes") as folder:
+        rows = stored(fact.select("order_id", "customer_key", *used, F.concat(*lists).alias("values")), f"{folder}/rows")
+        orders = (rows.drop("customer_key").repartition("order_id").select("order_id", *used, F.inline("values"))
+                  .groupBy(*by, "order_id").agg(*_sums()).groupBy(*by)
+                  .agg(*_totals(), F.count("order_id").alias("total_orders"),
+                       F.count(F.when(F.col("on_time"), F.col("order_id"))).alias("on_time_orders")))
+        customers = (rows.select("customer_key", "values").repartition("customer_key")
+                     .select("customer_key", F.inline("values")).distinct()
+                     .groupBy(*by).agg(F.count("customer_key").alias("total_customers")))
+        orders, customers = stored(orders, f"{folder}/orders").alias("o"), stored(customers, f"{folder}/customers").alias("c")
+        same = [F.col(f"o.{c}").eqNullSafe(F.col(f"c.{c}")) for c in by]
+        return stored(_report(orders.join(customers, same).select("o.*", "total_customers"), by),
+                      new_shared_folder(spark, "measures-by-attribute"))
 
 
 DATE_SLICERS = ("year", "quarter", "year_month")
