@@ -79,7 +79,9 @@ def near_words(words: DataFrame) -> DataFrame:
         "signature", F.col("role").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     alike = (F.col("role") == LONGER) == (F.col("other") == SHORTER)
     once = (F.col("role") == LONGER) | (F.col("word") < F.col("near"))
-    pairs = (left.join(right, "signature").where(alike & once & (F.levenshtein("word", "near", 1) == 1))
+    # A word has many signatures, so a table of words that looks small enough to be
+    # broadcast makes far more rows than one process can hold.
+    pairs = (left.join(right.hint("merge"), "signature").where(alike & once & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n").distinct())
     ways = F.array(F.struct("word", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
@@ -106,17 +108,17 @@ def group_variants(spark: SparkSession, words: DataFrame, letters: int = 6, leas
     near = near_words(said).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("most"))
     often = -F.col("most.less") >= F.col("n") * times
-    forms = scratch.store(said.join(near, "word", "left").select(
+    forms = scratch.store(said.join(near.hint("merge"), "word", "left").select(
         "word", F.when(often, F.col("most.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(often, -F.col("most.less")).alias("form_n")), "forms")
     # Each step doubles how many forms a root is away.
     roots = forms.select("word", F.coalesce("form", "word").alias("root"))
     for step in count():
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = scratch.store(roots.join(further, "root").select("word", F.col("further").alias("root"),
+        moved = scratch.store(roots.join(further.hint("merge"), "root").select("word", F.col("further").alias("root"),
                                                                  (F.col("further") != F.col("root")).alias("moved")),
                               f"roots-{step}")
         roots = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             break
-    return forms.join(roots, "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -49,3 +49,10 @@ def test_words_of_odd_texts(spark):
 
 def test_empty_table(spark):
     assert group_variants(spark, spark.createDataFrame([], "word string")).collect() == []
+
+
+def test_signatures_are_never_broadcast(spark, scratch):
+    spark.createDataFrame([("letter", 9), ("leter", 1)], "word string, n long").write.parquet(f"{scratch}/words")
+    near = near_words(spark.read.parquet(f"{scratch}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.near, r.near_n) for r in near.collect()} == {("letter", "leter", 1), ("leter", "letter", 9)}
