@@ -41,13 +41,13 @@ def store_gold(wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> dict
 
 
 # Models read by more than one step of the rebuild, in dependency order.
-SHARED_MODELS = ("order_review_rollup", "brz_order_items", "slv_orders_enriched")
+SHARED_MODELS = ("order_review_rollup", "slv_orders_enriched")
 
 
 def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> DataFrame:
     """Rebuild everything from the raw layer of `wh`.
 
-    The models that feed several gold tables are computed once, into a folder
+    Raw tables are cleaned once, and models that feed several gold tables are computed once, into a folder
     of the shared scratch space that is deleted in the end: a lost executor
     takes none of their rows with it.
     """
@@ -56,7 +56,7 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, paral
     wh.__dict__.pop("category_lookup", None)
     views = publish_views(wh)
     with temporary_folder(spark, "rebuild") as folder:
-        staged = wh.staged(SHARED_MODELS, folder)
+        staged = wh.read_once(folder, parallel_jobs).staged(SHARED_MODELS, folder)
         counts = [staged.model(v).agg(F.count(F.lit(1)).alias("n")).select(F.lit(v).alias("model"), "n")
                   for v in views]
         view_counts = dict(_union(counts).collect())
