@@ -11,14 +11,14 @@ counts once.  So a text that repeats a shingle also gets the registers that it
 has when each of its shingles counts once; for other texts these are the same.
 
 Registers in bands give candidates.  In each bucket of a band all texts are
-compared with one centre, so a bucket of n texts gives n - 1 pairs.
-
-Buckets whose texts are not all linked by then hold texts that share a template
-or a long passage.  What else two of them share shows in single registers: similar
-texts agree in some 80 of them, also in those that the template does not fill.  So
-the texts of such buckets are compared again with a centre for each value of
-each register.  All centres come first in one random order, so the many
-registers that a template fills have the same centre and give the same pairs.
+first compared with one centre, so a bucket of n texts gives n - 1 pairs, which
+link most copies.
+
+Texts can be near each other and not the centre, as in a large group of copies
+that were each changed elsewhere, or among texts that share a template.  So in
+buckets whose texts are not all linked by then, each text is compared with all
+texts of other classes.  Large buckets are cut into parts, and each two parts are
+compared by one task.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from emporium.llm.components import components
 from emporium.llm.flat import WHITE_SPACE, RangeHashes, flatten, mix, pieces, words
 from emporium.llm.scratch import ROW, Scratch
-from emporium.llm.tasks import map_batches
+from emporium.llm.tasks import map_batches, map_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -41,6 +41,8 @@ BANDS, BAND_REGISTERS = 20, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Bands that share a choice of centres.
 BANDS_PER_CENTRE = 5
+#: Texts, and shingles of texts, that a part of a bucket has on average at most.
+PART_TEXTS, PART_SHINGLES = 2000, 1 << 20
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -89,7 +91,6 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once = repeats[text]
         registers = np.stack([signatures(text, hashes, counts, n),
                               signatures(text[once], hashes[once], np.ones(once.sum(), np.int64), n)], axis=1)
-        sets = np.where(repeats[:, None], registers[:, 1], registers[:, 0]).astype(np.uint32).view(np.int32)
         registers = registers.reshape(n, 2, BANDS, BAND_REGISTERS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, 2, BANDS))
         for k in range(BAND_REGISTERS):
@@ -102,9 +103,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = pa.array(keys[given].ravel().view(np.int64), mask=double[given].ravel())
         yield pa.record_batch({
             ROW: piece[ROW], "words": whole.view(np.int64),
-            "bands": pa.ListArray.from_arrays(pa.array(sizes), bands),
-            "registers": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * REGISTERS),
-                                                  pa.array(sets.ravel()))})
+            "bands": pa.ListArray.from_arrays(pa.array(sizes), bands)})
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +118,47 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": piece["a"], "b": piece["b"]}).filter(pa.array(common >= SIMILARITY * total))
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, "text"):
+        text, hashes = shingles(piece["text"])[:2]
+        sizes = np.bincount(text, minlength=len(piece))
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        yield pa.record_batch({"row": piece[ROW], "size": sizes.astype(np.int64),
+                               "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))})
+
+
+def _links_between(texts: pa.Table) -> pa.Table:
+    """Links between the classes of texts in two parts of a bucket, or in one:
+    as many as it takes to join the classes that have similar texts."""
+    row, label, part = (texts[c].to_numpy() for c in ("row", "label", "part"))
+    two_parts = texts["low"][0] != texts["high"][0]
+    sets = texts["shingles"].combine_chunks()
+    size = np.diff(sets.offsets.to_numpy())
+    begin = np.cumsum(size) - size
+    found, shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    _, label, members = np.unique(label, return_inverse=True, return_counts=True)
+    own, left, links = np.zeros(len(found), bool), np.ones(len(row), bool), []
+    # The largest class comes last, when no other text is left to compare it with.
+    for text in np.argsort(members[label], kind="stable"):
+        left[text] = False
+        other = left & (label != label[text])
+        if two_parts:
+            other &= part != part[text]
+        if not other.any():
+            continue
+        mine = shingle[begin[text]:begin[text] + size[text]]
+        own[mine] = True
+        common = np.add.reduceat(own[shingle], begin, dtype=np.int64)
+        own[mine] = False
+        near = np.flatnonzero(other & (common >= SIMILARITY * (size + size[text] - common)))
+        if len(near):
+            classes, at = np.unique(label[near], return_index=True)
+            links += [(row[text], row[b]) for b in near[at]]
+            label[np.isin(label, classes)] = label[text]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def _stars(keys: DataFrame) -> DataFrame:
     """Pairs (a, b) of each text with the centre of each of its buckets.
     `keys`: `bucket`, `turn` (which random order the centres come first in) and `row`."""
@@ -141,42 +181,44 @@ def find_near_copies(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id
     docs = scratch.number(docs, doc_id, "text")
     texts = docs.select(ROW, "text")
     profiles = scratch.store(
-        texts.transform(map_batches, _profiles, f"{ROW} long, words long, bands array<long>, registers array<int>"), "profiles")
-    own = F.min_by(F.struct("bands", "registers"), ROW).alias("own")
-    first = scratch.store(profiles.groupBy("words").agg(own, F.min(ROW).alias("row")).select("words", "row", "own.*"), "texts")
+        texts.transform(map_batches, _profiles, f"{ROW} long, words long, bands array<long>"), "profiles")
+    first = scratch.store(profiles.groupBy("words").agg(F.min_by("bands", ROW).alias("bands"), F.min(ROW).alias("row")), "texts")
     worded = scratch.store(profiles.select(ROW, "words"), "words")
     scratch.drop("profiles")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = scratch.store(pairs, f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias(ROW)).distinct()
-        # The list of texts to read grows with the corpus, so it is never broadcast.
-        read = scratch.store(texts.join(wanted.hint("merge"), ROW, "left_semi"), f"{name}-texts")
-        side = lambda c: read.select(F.col(ROW).alias(c), F.col("text").alias(f"text_{c}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        similar = scratch.store(both.transform(map_batches, _similar, "a long, b long"), f"{name}-similar")
-        scratch.drop(f"{name}-texts")
-        return similar
-
     keys = scratch.store(first.select("row", F.posexplode("bands").alias("band", "bucket")).where("bucket IS NOT NULL")
                          .withColumn("turn", F.expr(f"band % {BANDS} div {BANDS_PER_CENTRE}")), "keys")
-    links = verified(_stars(keys), "first")
+    pairs = scratch.store(_stars(keys), "pairs")
+    # The list of texts to read grows with the corpus, so it is never broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias(ROW)).distinct()
+    read = scratch.store(texts.join(wanted.hint("merge"), ROW, "left_semi"), "pair-texts")
+    side = lambda c: read.select(F.col(ROW).alias(c), F.col("text").alias(f"text_{c}"))
+    links = scratch.store(pairs.join(side("a"), "a").join(side("b"), "b")
+                          .transform(map_batches, _similar, "a long, b long"), "similar")
+    scratch.drop("pairs", "pair-texts")
     labels = components(links, scratch, "first")
 
-    # Buckets that still hold several classes.
+    # Buckets that still hold several classes; of those with the same texts, one.
     label = F.coalesce("label", "row").alias("label")
     classed = keys.join(labels.withColumnRenamed("node", "row"), "row", "left").select("row", "bucket", label)
-    mixed = classed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                          F.count("*").alias("n")).where("low < high AND n > 2")
-    again = (first.join(keys.join(mixed, "bucket").select("row").distinct(), "row", "left_semi")
-             .select("row", F.posexplode("registers").alias("register", "value"))
-             .select("row", F.xxhash64("register", "value").alias("bucket"), F.lit(-1).alias("turn")))
-    of = lambda c: labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}"))
-    apart = (_stars(scratch.store(again, "split-keys")).join(of("a"), "a", "left").join(of("b"), "b", "left")
-             .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b")
-             .join(spark.read.schema("a long, b long").parquet(f"{scratch.root}/first-pairs"), ["a", "b"], "left_anti"))
-    links = links.unionByName(verified(apart, "second"))
-    labels = components(links, scratch, "second").withColumnRenamed("node", "row")
+    mixed = (classed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"),
+                                           F.bit_xor(F.xxhash64("row")).alias("rows")).where("low < high AND n > 2")
+             .groupBy("rows", "n").agg(F.min("bucket").alias("bucket")).select("bucket"))
+    mixed = scratch.store(classed.join(mixed, "bucket"), "mixed")
+    wanted = mixed.select(F.col("row").alias(ROW)).distinct()
+    sets = scratch.store(texts.join(wanted.hint("merge"), ROW, "left_semi")
+                         .transform(map_batches, _sets, "row long, size long, shingles array<long>"), "sets")
+    parts = mixed.join(sets.select("row", "size"), "row").groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("size") / PART_SHINGLES)).alias("parts"))
+    # Each text meets its own part and all others.
+    meeting = (mixed.join(parts, "bucket").withColumn("part", F.expr("pmod(xxhash64(row), parts)"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+             .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     "part", "row", "label")
+             .join(sets.select("row", "shingles").hint("merge"), "row"))
+    between = scratch.store(map_groups(meeting, ["bucket", "low", "high"], _links_between, "a long, b long"), "between")
+    scratch.drop("mixed", "sets")
+    labels = components(links.unionByName(between), scratch, "second").withColumnRenamed("node", "row")
 
     classes = first.select("words", "row").join(labels, "row", "left").select("words", label)
     rows = (docs.select(ROW, F.col(doc_id).alias("doc_id")).join(worded, ROW)
