@@ -34,9 +34,3 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
     """`rows.mapInArrow(task, schema)` on executors that may lack this package."""
     _send_package(rows.sparkSession.sparkContext)
     return rows.mapInArrow(task, schema)
-
-
-def map_groups(rows: DataFrame, keys: list[str], task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """`rows.groupBy(keys).applyInArrow(task, schema)` on executors that may lack this package."""
-    _send_package(rows.sparkSession.sparkContext)
-    return rows.groupBy(*keys).applyInArrow(task, schema)
