@@ -70,9 +70,12 @@ def run_hourly_sales(spark: SparkSession, orders_dir: str, items_dir: str, store
     """
     def add(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        batch.dropDuplicates().write.mode("overwrite").parquet(f"{progress_dir}/arrivals/batch={number}")
+        batch.dropDuplicates().write.mode("overwrite").option("compression", "zstd").parquet(f"{progress_dir}/arrivals/batch={number}")
         arrivals = session.read.schema(f"{ARRIVALS}, batch long").parquet(f"{progress_dir}/arrivals")
-        hourly_changes(arrivals, number).write.mode("overwrite").parquet(f"{progress_dir}/changes/batch={number}")
+        # All rows so far are shuffled for each batch, and a digest takes half the bytes when it isn't text.
+        arrivals = arrivals.withColumn("item", F.unhex("item"))
+        (hourly_changes(arrivals, number).write.mode("overwrite").option("compression", "zstd")
+         .parquet(f"{progress_dir}/changes/batch={number}"))
         changes = session.read.schema(f"{CHANGES}, batch long").parquet(f"{progress_dir}/changes")
         store.write(changes.where(F.col("batch") <= number).groupBy("purchase_hour").agg(
             F.sum("orders").alias("total_orders"), F.sum("items").alias("total_items_sold"),

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 
 from emporium.plans.snapshots import take_in_orders
 from emporium.sources.files import TableStore, read_raw
+from emporium.streaming import sales
 from emporium.streaming.sales import read_hourly_sales, run_hourly_sales
 from tests.helpers import item, order, raw
 
@@ -52,3 +53,18 @@ def test_hourly_sales_from_files_in_any_order(spark, tmp_path):
         if k == 1:
             assert found == [(hour(10), 1, 1, D("5.00")), (hour(12), 1, 1, None)]
     assert found == [(hour(10), 2, 3, D("8.50")), (hour(11), 1, 2, D("7.50")), (hour(12), 1, 1, None)]
+
+
+def test_digests_of_items_are_shuffled_as_32_bytes(spark, tmp_path, monkeypatch):
+    sizes, changes = [], sales.hourly_changes
+
+    def measured(arrivals, batch):
+        sizes.extend(len(r.item) for r in arrivals.where("item IS NOT NULL").collect())
+        return changes(arrivals, batch)
+
+    monkeypatch.setattr(sales, "hourly_changes", measured)
+    raw(spark, "raw_orders", [order("o1")]).coalesce(1).write.parquet(str(tmp_path / "orders"))
+    raw(spark, "raw_order_items", [item("o1", 1), item("o1", 2)]).coalesce(1).write.parquet(str(tmp_path / "items"))
+    store = TableStore(spark, str(tmp_path / "tables"), "hourly_digests_test")
+    run_hourly_sales(spark, str(tmp_path / "orders"), str(tmp_path / "items"), store, str(tmp_path / "progress"))
+    assert sizes == [32, 32]
