@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.functions.keys import text_ids
 from emporium.plans.warehouse import BRONZE_MODELS, GOLD_LAYER, GOLD_MODELS, SILVER_MODELS, Warehouse
 from emporium.session import temporary_folder
 from emporium.sources.files import TableStore
@@ -34,7 +35,7 @@ def store_gold(wh: Warehouse, store: TableStore, parallel_jobs: int = 4) -> dict
     """Write each gold table, replacing its previous version, as up to
     `parallel_jobs` concurrent Spark jobs; returns the stored tables."""
     store.ensure_layer(GOLD_LAYER)
-    frames = [(name, wh.model(name)) for name in GOLD_MODELS]
+    frames = [(name, text_ids(wh.model(name))) for name in GOLD_MODELS]
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         stored = list(pool.map(lambda nf: store.write(nf[1], GOLD_LAYER, nf[0]), frames))
     return dict(zip(GOLD_MODELS, stored))

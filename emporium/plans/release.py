@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from emporium.functions.keys import text_ids
 from emporium.plans.quality_suite import SHARED_MODELS, check_results
 from emporium.plans.warehouse import GOLD_LAYER, GOLD_MODELS, Warehouse, lineage
 from emporium.session import temporary_folder
@@ -31,7 +32,7 @@ def release_warehouse(wh: Warehouse, store: TableStore, parallel_jobs: int = 4)
     """
     with temporary_folder(wh.spark, "release") as folder:
         models = wh.read_once(folder, parallel_jobs).staged(SHARED_MODELS, folder)
-        frames = [models.model(name) for name in GOLD_MODELS]
+        frames = [text_ids(models.model(name)) for name in GOLD_MODELS]
         with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
             versions = dict(zip(GOLD_MODELS, pool.map(lambda n, df: store.stage(df, GOLD_LAYER, n), GOLD_MODELS, frames)))
         vars(models).update({n: store.read(GOLD_LAYER, n, version) for n, version in versions.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import date_key, day_name, elapsed_days, iso_weekday, month_name
 from emporium.functions.exact import exact_avg, exact_ratio, money, ratio_or_zero
-from emporium.functions.keys import surrogate_key
+from emporium.functions.keys import compact_ids, smallest_id, surrogate_key, text_ids
 from emporium.functions.parsing import lenient_number, lenient_timestamp, whole_number
 from emporium.functions.text import clean_text, null_missing, strip, title_case
 
@@ -95,6 +95,20 @@ def test_surrogate_key_is_md5_of_dash_joined_text(spark):
     assert got[1] is not None and got[1] != got[0]
 
 
+def test_compact_ids_keep_texts_apart_and_in_order(spark):
+    digits = "0123456789abcdef" * 2
+    vals = [digits, digits.upper(), digits + "\n", digits[:31] + "\n", digits[:16], "f" * 32, "", " ", "é", "\0" * 17, "g", None]
+    ids = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "n long, v_id string")
+    compact = compact_ids(ids)
+    assert [r.v_id for r in text_ids(compact).orderBy("n").collect()] == vals
+    assert compact.select("v_id").distinct().count() == len(vals)
+    assert {r[0] for r in compact.where(F.col("v_id").isNotNull() & F.col("n").isin(0, 5)).select(F.length("v_id")).collect()} == {16}
+    for some in (vals, vals[:1] + vals[5:6], vals[5:6] + vals[10:], vals[1:2] + vals[5:6], vals[-1:]):
+        rows = spark.createDataFrame([(v,) for v in some], "v_id string")
+        first = text_ids(compact_ids(rows).agg(smallest_id(compact_ids(rows), "v_id").alias("v_id"))).first()[0]
+        assert first == rows.agg(smallest_id(rows, "v_id")).first()[0] == min((v for v in some if v is not None), default=None)
+
+
 def _round_half_away(fr: Fraction, scale: int) -> Decimal:
     q = abs(fr) * 10**scale
     i = q.numerator // q.denominator

@@ -3,8 +3,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from emporium.functions.keys import text_ids
 from emporium.plans.gold import customer_segment, seller_tier
-from tests.helpers import item, order, payment, review, warehouse
+from emporium.plans.warehouse import GOLD_MODELS
+from tests.helpers import customer, item, order, payment, product, review, seller, warehouse
 
 D = Decimal
 
@@ -139,3 +141,17 @@ def test_calendar_dimension(spark):
     assert (first.year, first.week, first.day_of_week, first.is_weekend, first.year_quarter, first.year_month) == \
         (2016, 53, 5, False, "2016-1", "2016-01")
     assert d.where(F.col("date_key") == 20181231).first().week == 1
+
+
+def test_models_on_tables_read_once_have_short_ids_and_the_same_rows(spark, scratch):
+    a, b = "a" * 32, "0123456789abcdef" * 2
+    wh = warehouse(
+        spark, orders=[order(a, customer=b), order("o2", customer=None), order("o3")],
+        items=[item(a, 1, b, "s1"), item(a, 2, "p1", a), item("o2", 1, a, a), item("o2", 2, b, b), item("o3", 1, "p1", None)],
+        payments=[payment(a, 1)], reviews=[review(a, a), review("r2", "o2", "4")],
+        customers=[customer(b, "ann"), customer("c1", "bob")], products=[product(b), product("p1")], sellers=[seller("s1"), seller(a)])
+    once = wh.read_once(scratch + "/tables")
+    assert once.brz_order_items.where(F.length("product_id") == 16).count() == 3
+    for name in ("slv_orders_enriched", "slv_products_translated", *GOLD_MODELS):
+        found, wanted = text_ids(once.model(name)), wh.model(name)
+        assert found.dtypes == wanted.dtypes and sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
