@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.keys import compact_ids
 from emporium.operators import quality as q
 from emporium.plans.warehouse import GOLD_MODELS, Warehouse
 from emporium.schemas import ORDER_STATUSES, PAYMENT_TYPES
@@ -90,7 +91,8 @@ def relationship_violations(wh: Warehouse) -> DataFrame:
 
 def check_results(wh: Warehouse) -> DataFrame:
     """One row per check (51): check_type, model, column_name, failures, status.
-    Models are read several times, so they should be stored."""
+    Models are read several times, so they should be stored.  Only failures are
+    counted, so keys are compared as compact ids."""
     keys = {label: (m, col) for label, m, col in UNIQUE_KEYS}
     conditions: dict[str, dict] = {label: {} for label in keys}
     for m, col in EXTRA_NOT_NULL:
@@ -98,7 +100,7 @@ def check_results(wh: Warehouse) -> DataFrame:
     conditions["gld_fact_orders"] |= {
         ("non_negative_amounts", None): q.negative_amount(), ("review_range", None): q.review_out_of_range(),
         ("delivery_days", None): q.delivered_before_purchase()}
-    parts = [q.failure_counts(_model(wh, m), m, keys.get(m, (m, None))[1], checks) for m, checks in conditions.items()]
+    parts = [q.failure_counts(compact_ids(_model(wh, m)), m, keys.get(m, (m, None))[1], checks) for m, checks in conditions.items()]
 
     def distinct_values(check_type, model, column, violations):
         return violations.agg(F.count(F.lit(1)).alias("failures")).select(
@@ -106,10 +108,10 @@ def check_results(wh: Warehouse) -> DataFrame:
 
     for m, col, vals in ACCEPTED_VALUES:
         parts.append(distinct_values("accepted_values", m, col, q.check_accepted_values(wh.model(m), col, vals, m)))
-    fact = wh.gld_fact_orders
+    fact = compact_ids(wh.gld_fact_orders)
     for col, dim, key in RELATIONSHIPS:
         parts.append(distinct_values("relationships", "gld_fact_orders", col,
-                                     q.check_relationship(fact, col, wh.model(dim), key)))
+                                     q.check_relationship(fact, col, compact_ids(wh.model(dim)), key)))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 

@@ -30,6 +30,16 @@ def test_checks_catch_injected_faults(spark):
     assert [r.order_id for r in q.check_delivery_days(fact).collect()] == ["o3"]
 
 
+def test_the_suite_compares_short_keys(spark):
+    a, b = "a" * 32, "b" * 32
+    wh = warehouse(spark, orders=[order(a, customer=b)], items=[item(a, 1, a, b), item(a, 1, a, b, price="2.00")],
+                   customers=[{"customer_id": b}], products=[{"product_id": a}], sellers=[{"seller_id": a}])
+    report = quality_suite.check_results(wh)
+    assert "unhex" in report._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.check_type, r.model, r.column_name, r.failures) for r in report.collect() if r.failures} == {
+        ("unique", "gld_fact_orders", "order_item_key", 1), ("relationships", "gld_fact_orders", "seller_key", 1)}
+
+
 def test_not_null_counts_and_report(spark):
     wh = warehouse(spark, orders=[order("o1", customer=None)], items=[item("o1", 1, price=None)],
                    reviews=[review("r1", "o1", "x")],
