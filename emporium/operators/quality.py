@@ -44,10 +44,11 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str], mod
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Non-NULL values of child.column with no parent row: column_name,
-    missing_value (as text), fact_rows."""
+    missing_value (as text), fact_rows.  Rows are counted by value before the
+    join, so a frequent value is shuffled once for each task."""
     keys = parent.select(F.col(key).alias(column))
-    return (child.where(F.col(column).isNotNull()).select(column)
-            .join(keys, column, "left_anti").groupBy(column).agg(F.count(F.lit(1)).alias("fact_rows"))
+    return (child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("fact_rows"))
+            .join(keys, column, "left_anti")
             .select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("missing_value"),
                     "fact_rows"))
 

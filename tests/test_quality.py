@@ -30,6 +30,14 @@ def test_checks_catch_injected_faults(spark):
     assert [r.order_id for r in q.check_delivery_days(fact).collect()] == ["o3"]
 
 
+def test_rows_are_counted_by_value_before_parents_are_sought(spark):
+    child = spark.createDataFrame([("gone",)] * 3 + [("here",), (None,)], "k string")
+    found = q.check_relationship(child, "k", spark.createDataFrame([("here",)], "id string"), "id")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate")
+    assert [tuple(r) for r in found.collect()] == [("k", "gone", 3)]
+
+
 def test_the_suite_compares_short_keys(spark):
     a, b = "a" * 32, "b" * 32
     wh = warehouse(spark, orders=[order(a, customer=b)], items=[item(a, 1, a, b), item(a, 1, a, b, price="2.00")],
